@@ -20,6 +20,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,25 +50,31 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def plan_new_parents(batch: DataFrame, store: Store, staging: str) -> tuple[DataFrame, DataFrame, int]:
-    """(classified keys, new rows with ids, first id - 1), with the keys staged."""
+def plan_new_parents(batch: DataFrame, store: Store, staging: str,
+                     order: list[str] = inc.ORDER) -> tuple[DataFrame, DataFrame, int]:
+    """(classified keys, new rows with ids, first id - 1), with the keys staged.
+
+    ``order`` decides which copy of a key is kept; ids always follow listing
+    order (run time, run, page, row).
+    """
     parents = store.parents()
     start = max_id(parents)
-    classified = stage(inc.classify_batch(batch, parents), f"{staging}/classified")
+    classified = stage(inc.classify_batch(batch, parents, order), f"{staging}/classified")
     fresh = classified.where(~F.col("stored")).withColumn("title", F.col("__k_title")).drop(
         *inc.KEY, "copies", "matches", "first_id", "stored")
     with_ids = assign_ids(fresh, start, row_order=("row_num", "source_id"))
     return classified, with_ids, start
 
 
-def load_batch(batch: DataFrame, store: Store, agencies: DataFrame, staging: str) -> LoadResult:
+def load_batch(batch: DataFrame, store: Store, agencies: DataFrame, staging: str,
+               order: list[str] = inc.ORDER) -> LoadResult:
     """Insert the batch's unseen records into ``store``.
 
     ``batch`` holds validated records with ``entity_id``, ``run_id``,
     ``started_at``, ``page_num``, ``row_num`` and ``source_id``. An empty set
     of new rows skips both writes. Write errors propagate.
     """
-    classified, with_ids, start = plan_new_parents(batch, store, staging)
+    classified, with_ids, start = plan_new_parents(batch, store, staging, order)
     staged = stage(with_ids, f"{staging}/parents")
     metrics = stage(inc.load_counts(classified, store.parents(), agencies), f"{staging}/metrics")
     n = staged.count()
@@ -110,3 +117,79 @@ def repair_children(spark: SparkSession, store: Store, component_id: int = 7) ->
     if fresh.take(1):
         store.append_children(fresh)
     return fresh
+
+
+class LoadLedger:
+    """Exactly-once loading of named units (a period of runs, a stream
+    micro-batch) into a store.
+
+    A unit is recorded only after both of its appends. Loading a recorded
+    unit again does nothing. Before a new unit is loaded, parents that an
+    interrupted unit appended without children get them, with the child ids
+    that unit would have written; that unit's rows are then found stored and
+    nothing is appended twice.
+    """
+
+    def __init__(self, spark: SparkSession, store: Store, root: str):
+        self.spark, self.store, self.root = spark, store, root.rstrip("/")
+
+    def _read(self, name: str) -> DataFrame | None:
+        try:
+            df = self.spark.read.parquet(f"{self.root}/{name}")
+            df.schema
+            return df
+        except AnalysisException:
+            return None
+
+    def start_mark(self) -> int:
+        """The store's largest parent id when the first unit started."""
+        start = self._read("start")
+        if start is not None:
+            return int(start.first()[0])
+        mark = max_id(self.store.parents())
+        self.spark.createDataFrame([(mark,)], "max_id long").write.parquet(f"{self.root}/start")
+        return mark
+
+    def units(self) -> DataFrame | None:
+        return self._read("units")
+
+    def loaded_runs(self) -> DataFrame | None:
+        return self._read("runs")
+
+    def is_done(self, unit: str) -> bool:
+        units = self.units()
+        return units is not None and bool(units.where(F.col("unit") == unit).take(1))
+
+    def finish_interrupted(self) -> None:
+        floor = self.start_mark()
+        units = self.units()
+        if units is not None:
+            top = units.agg(F.max("top_id")).first()[0]
+            floor = max(floor, top or 0)
+        fresh = missing_children(self.store.parents().where(F.col("id") > floor), self.store.children())
+        if fresh.take(1):
+            self.store.append_children(fresh)
+
+    def load(self, unit: str, batch: DataFrame, agencies: DataFrame, order: list[str] = inc.ORDER,
+             record_runs: bool = False) -> LoadResult | None:
+        if self.is_done(unit):
+            return None
+        self.finish_interrupted()
+        staging = f"{self.root}/staging/{unit}-{uuid.uuid4().hex[:12]}"
+        start = max_id(self.store.parents())
+        result = load_batch(batch, self.store, agencies, staging, order)
+        if record_runs:
+            batch.select("run_id").distinct().withColumn("unit", F.lit(unit)).write.mode("append").parquet(
+                f"{self.root}/runs")
+        self.spark.createDataFrame([(unit, f"{staging}/parents", start + result.count)],
+                                   "unit string, parents string, top_id long").write.mode("append").parquet(
+            f"{self.root}/units")
+        return result
+
+    def inserted(self) -> DataFrame | None:
+        """Every parent inserted by recorded units."""
+        units = self.units()
+        if units is None:
+            return None
+        paths = [r[0] for r in units.select("parents").collect()]
+        return self.spark.read.parquet(*paths)

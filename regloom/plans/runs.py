@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from regloom.operators import incremental as inc
 from regloom.operators import records as rec
 from regloom.operators import validation as val
 from regloom.operators.joins import join_dimension, null_safe_join
-from regloom.operators.loader import load_batch, max_id, missing_children, stage
+from regloom.operators.loader import LoadLedger, load_batch, stage
 from regloom.plans.checks import rule_book
 from regloom.plans.feed import feed_records
 from regloom.plans.pages import page_records, raw_page_rows
@@ -52,91 +51,38 @@ def validated(t: Tables, book: val.RuleBook, cands: DataFrame | None = None) ->
 # --------------------------------------------------------------------- replay
 
 class Replay:
-    """Loads runs chunk by chunk in time order into ``store``.
+    """Loads runs period by period in time order into ``store``.
 
-    A chunk holds the runs of one calendar period; loading a chunk's runs
+    A unit holds the runs of one calendar period; loading a period's runs
     together in listing order is the same as loading them one after another.
-    After both appends of a chunk, its runs are recorded in the ledger; a
-    restarted replay skips recorded runs and first gives children to any
-    parents an interrupted chunk appended without them.
+    Each run is recorded as loaded after both appends of its period; a
+    restarted replay skips recorded runs and completes an interrupted period.
     """
 
     def __init__(self, spark: SparkSession, t: Tables, store: Store, root: str, period: str = "quarter"):
-        self.spark, self.t, self.store, self.root, self.period = spark, t, store, root.rstrip("/"), period
-
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.root}/ledger"
-
-    def ledger(self) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self.ledger_path)
-            df.schema
-            return df
-        except AnalysisException:
-            return None
-
-    def _start_mark(self) -> int:
-        """The store's largest parent id when the replay first started."""
-        path = f"{self.root}/start"
-        try:
-            return int(self.spark.read.parquet(path).first()[0])
-        except AnalysisException:
-            mark = max_id(self.store.parents())
-            self.spark.createDataFrame([(mark,)], "max_id long").write.parquet(path)
-            return mark
+        self.spark, self.t, self.period = spark, t, period
+        self.root = root.rstrip("/")
+        self.ledger = LoadLedger(spark, store, f"{self.root}/ledger")
 
     def run(self, batch: DataFrame) -> DataFrame:
         """Load every not yet recorded run of ``batch``; returns all parents the
         replay inserted, over every attempt."""
-        floor = self._start_mark()
-        chunk_key = F.concat(F.lit("c"), F.date_format(F.date_trunc(self.period, "started_at"), "yyyyMMdd"))
-        batch = batch.withColumn("__chunk", chunk_key)
-        ledger = self.ledger()
-        if ledger is not None:
-            recorded = self.inserted()
-            top = recorded.agg(F.max("id")).first()[0]
-            self._finish_interrupted(max(floor, top or 0))
-            batch = batch.join(ledger.select("run_id"), "run_id", "left_anti")
-        else:
-            self._finish_interrupted(floor)
-        attempt = f"{self.root}/attempt-{uuid.uuid4().hex[:12]}"
-        batch.write.partitionBy("__chunk").parquet(f"{attempt}/batch")
-        staged = self.spark.read.parquet(f"{attempt}/batch")
-        chunks = [r[0] for r in staged.select("__chunk").distinct().orderBy("__chunk").collect()]
-        for chunk in chunks:
-            part = staged.where(F.col("__chunk") == chunk).drop("__chunk")
-            load_batch(part, self.store, self.t.agencies, f"{attempt}/{chunk}")
-            runs = part.select("run_id").distinct().withColumns({
-                "chunk": F.lit(chunk), "parents": F.lit(f"{attempt}/{chunk}/parents")})
-            runs.write.mode("append").parquet(self.ledger_path)
-        return self.inserted()
-
-    def _finish_interrupted(self, floor: int) -> None:
-        """Children for parents appended by a chunk that stopped before its
-        ledger entry: every parent above ``floor`` without a child."""
-        parents = self.store.parents().where(F.col("id") > floor)
-        fresh = missing_children(parents, self.store.children())
-        if fresh.take(1):
-            self.store.append_children(fresh)
-
-    def inserted(self) -> DataFrame:
-        ledger = self.ledger()
-        if ledger is None:
-            return self.spark.createDataFrame([], "id bigint")
-        done = [r[0] for r in ledger.select("parents").distinct().collect()]
-        existing = []
-        for path in done:
-            try:
-                df = self.spark.read.parquet(path)
-                df.schema
-                existing.append(df)
-            except AnalysisException:
-                continue
-        out = existing[0]
-        for df in existing[1:]:
-            out = out.unionByName(df)
-        return out
+        self.ledger.start_mark()
+        loaded = self.ledger.loaded_runs()
+        if loaded is not None:
+            batch = batch.join(loaded.select("run_id"), "run_id", "left_anti")
+        chunk_key = F.concat(F.lit("p"), F.date_format(F.date_trunc(self.period, "started_at"), "yyyyMMdd"))
+        attempt = f"{self.root}/batch-{uuid.uuid4().hex[:12]}"
+        batch.withColumn("__unit", chunk_key).write.partitionBy("__unit").parquet(attempt)
+        staged = self.spark.read.parquet(attempt)
+        # One value per calendar period: the driver only sees period names.
+        units = [r[0] for r in staged.select("__unit").distinct().orderBy("__unit").collect()]
+        for unit in units:
+            part = staged.where(F.col("__unit") == unit).drop("__unit")
+            self.ledger.load(unit, part, self.t.agencies, record_runs=True)
+        self.ledger.finish_interrupted()
+        out = self.ledger.inserted()
+        return out if out is not None else self.spark.createDataFrame([], "id long")
 
 
 def replay_runs_incremental(spark: SparkSession, folder: str) -> DataFrame:
