@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regloom.operators.joins import null_safe_join
+
 
 def assign_ids(df: DataFrame, start: int | Column, id_col: str = "id",
                run_col: str = "run_id", run_time: str = "started_at", page_col: str = "page_num",
@@ -37,12 +39,15 @@ def assign_ids(df: DataFrame, start: int | Column, id_col: str = "id",
     days = days.withColumn(
         "__day_off", F.coalesce(F.sum("__dn").over(Window.orderBy("__day").rowsBetween(*unbounded_before)),
                                 F.lit(0)))
-    runs = runs.join(F.broadcast(days.select("__day", "__day_off")), "__day")
-    base = pages.join(runs.select(run_col, "__run_off", "__day_off"), run_col).select(
+    # A run missing from the run table has no time: the day and run joins are
+    # null-safe. Run and page keys themselves must be non-NULL.
+    runs = null_safe_join(runs, F.broadcast(days.select("__day", "__day_off")), ["__day"], "inner")
+    base = null_safe_join(pages, runs.select(run_col, "__run_off", "__day_off"), [run_col], "inner").select(
         run_col, page_col, (F.col("__page_off") + F.col("__run_off") + F.col("__day_off")).alias("__base"))
     w_row = Window.partitionBy(run_col, page_col).orderBy(*row_order)
     ranked = df.withColumn("__rn_in_page", F.row_number().over(w_row))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    out = ranked.join(base, [run_col, page_col])
+    # Same keys as the window's partitioning: the rows are not shuffled again.
+    out = ranked.join(base, [run_col, page_col], "inner")
     return out.withColumn(id_col, (start_col + F.col("__base") + F.col("__rn_in_page")).cast("bigint")).drop(
         "__base", "__rn_in_page")
