@@ -7,16 +7,23 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables up to this many rows are broadcast; larger ones are joined
-# by shuffle, so a grown dimension never exhausts executor memory.
+# With ``max_rows`` given, a dimension up to this many rows is broadcast.
 BROADCAST_MAX_ROWS = 1_000_000
 
 
 def join_dimension(df: DataFrame, dim: DataFrame, on, how: str = "left",
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a dimension table, broadcasting it only when its row count is
-    within ``max_rows``; otherwise the planner's shuffle join is used."""
-    if dim.count() <= max_rows:
+                   max_rows: int | None = None) -> DataFrame:
+    """Join a dimension table (agencies, runs, rule sets).
+
+    By default the planner chooses: it broadcasts the side whose estimated
+    size is under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise
+    shuffles, and adaptive execution turns a shuffle join into a broadcast
+    once the real size is known. So a dimension that grows with the data
+    falls back to a shuffle join instead of exhausting executor memory. With
+    ``max_rows``, the dimension is counted and hinted for broadcast when it
+    holds at most that many rows.
+    """
+    if max_rows is not None and dim.limit(max_rows + 1).count() <= max_rows:
         dim = F.broadcast(dim)
     return df.join(dim, on, how)
 

@@ -33,8 +33,9 @@ from regloom.sources.store import Store
 @dataclass
 class LoadResult:
     inserted: DataFrame   # staged new parents with their ids and source columns
-    metrics: DataFrame    # per entity_id load counts
+    metrics: DataFrame | None  # per entity_id load counts
     count: int
+    start: int  # largest parent id before the load
 
 
 def max_id(df: DataFrame) -> int:
@@ -50,33 +51,40 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def plan_new_parents(batch: DataFrame, store: Store, staging: str,
-                     order: list[str] = inc.ORDER) -> tuple[DataFrame, DataFrame, int]:
-    """(classified keys, new rows with ids, first id - 1), with the keys staged.
+def plan_new_parents(batch: DataFrame, store: Store, staging: str, order: list[str] = inc.ORDER,
+                     with_metrics: bool = True) -> tuple[DataFrame | None, DataFrame, int]:
+    """(classified keys or None, new rows with ids, largest id before them).
 
     ``order`` decides which copy of a key is kept; ids always follow listing
-    order (run time, run, page, row).
+    order (run time, run, page, row). With metrics the per-key classification
+    is staged, so counts and new rows come from one pass; without, new rows
+    come straight from the anti join.
     """
     parents = store.parents()
     start = max_id(parents)
-    classified = stage(inc.classify_batch(batch, parents, order), f"{staging}/classified")
-    fresh = classified.where(~F.col("stored")).withColumn("title", F.col("__k_title")).drop(
-        *inc.KEY, "copies", "matches", "first_id", "stored")
+    if with_metrics:
+        classified = stage(inc.classify_batch(batch, parents, order), f"{staging}/classified")
+        fresh = classified.where(~F.col("stored")).withColumn("title", F.col("__k_title")).drop(
+            *inc.KEY, "copies", "matches", "first_id", "stored")
+    else:
+        classified = None
+        fresh = inc.new_rows(batch, parents, order)
     with_ids = assign_ids(fresh, start, row_order=("row_num", "source_id"))
     return classified, with_ids, start
 
 
 def load_batch(batch: DataFrame, store: Store, agencies: DataFrame, staging: str,
-               order: list[str] = inc.ORDER) -> LoadResult:
+               order: list[str] = inc.ORDER, with_metrics: bool = True) -> LoadResult:
     """Insert the batch's unseen records into ``store``.
 
     ``batch`` holds validated records with ``entity_id``, ``run_id``,
     ``started_at``, ``page_num``, ``row_num`` and ``source_id``. An empty set
     of new rows skips both writes. Write errors propagate.
     """
-    classified, with_ids, start = plan_new_parents(batch, store, staging, order)
+    classified, with_ids, start = plan_new_parents(batch, store, staging, order, with_metrics)
     staged = stage(with_ids, f"{staging}/parents")
-    metrics = stage(inc.load_counts(classified, store.parents(), agencies), f"{staging}/metrics")
+    metrics = stage(inc.load_counts(classified, store.parents(), agencies), f"{staging}/metrics") \
+        if with_metrics else None
     n = staged.count()
     if n:
         store.append_parents(staged)
@@ -87,7 +95,7 @@ def load_batch(batch: DataFrame, store: Store, agencies: DataFrame, staging: str
         store.append_children(kids.select(
             (F.lit(child_start) + F.lit(top) - F.col("id") + 1).cast("bigint").alias("id"),
             F.col("id").alias("regulations_id"), F.col("components_id").cast("int")))
-    return LoadResult(staged, metrics, n)
+    return LoadResult(staged, metrics, n, start)
 
 
 def missing_children(parents: DataFrame, children: DataFrame, component_id: int = 7) -> DataFrame:
@@ -171,13 +179,17 @@ class LoadLedger:
             self.store.append_children(fresh)
 
     def load(self, unit: str, batch: DataFrame, agencies: DataFrame, order: list[str] = inc.ORDER,
-             record_runs: bool = False) -> LoadResult | None:
-        if self.is_done(unit):
-            return None
-        self.finish_interrupted()
+             record_runs: bool = False, checked: bool = False, with_metrics: bool = True) -> LoadResult | None:
+        """Load ``batch`` as ``unit``. ``checked`` says the caller has already
+        confirmed the unit is new and finished any interrupted unit (a loop
+        over units does both once, before its first unit)."""
+        if not checked:
+            if self.is_done(unit):
+                return None
+            self.finish_interrupted()
         staging = f"{self.root}/staging/{unit}-{uuid.uuid4().hex[:12]}"
-        start = max_id(self.store.parents())
-        result = load_batch(batch, self.store, agencies, staging, order)
+        result = load_batch(batch, self.store, agencies, staging, order, with_metrics)
+        start = result.start
         if record_runs:
             batch.select("run_id").distinct().withColumn("unit", F.lit(unit)).write.mode("append").parquet(
                 f"{self.root}/runs")

@@ -59,7 +59,7 @@ class Replay:
     restarted replay skips recorded runs and completes an interrupted period.
     """
 
-    def __init__(self, spark: SparkSession, t: Tables, store: Store, root: str, period: str = "quarter"):
+    def __init__(self, spark: SparkSession, t: Tables, store: Store, root: str, period: str = "year"):
         self.spark, self.t, self.period = spark, t, period
         self.root = root.rstrip("/")
         self.ledger = LoadLedger(spark, store, f"{self.root}/ledger")
@@ -77,10 +77,10 @@ class Replay:
         staged = self.spark.read.parquet(attempt)
         # One value per calendar period: the driver only sees period names.
         units = [r[0] for r in staged.select("__unit").distinct().orderBy("__unit").collect()]
+        self.ledger.finish_interrupted()
         for unit in units:
             part = staged.where(F.col("__unit") == unit).drop("__unit")
-            self.ledger.load(unit, part, self.t.agencies, record_runs=True)
-        self.ledger.finish_interrupted()
+            self.ledger.load(unit, part, self.t.agencies, record_runs=True, checked=True, with_metrics=False)
         out = self.ledger.inserted()
         return out if out is not None else self.spark.createDataFrame([], "id long")
 

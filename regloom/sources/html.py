@@ -187,14 +187,22 @@ def _arrow_schema():
     return to_arrow_schema(schemas.PAGE_RAW_ROWS)
 
 
-def pages_to_raw_rows(pages: DataFrame, sel: Selectors = DEFAULT_SELECTORS) -> DataFrame:
+def pages_to_raw_rows(pages: DataFrame, sel: Selectors = DEFAULT_SELECTORS,
+                      min_partitions: int | None = None) -> DataFrame:
     """One raw row per listing ``<tr>`` of every fetched page.
 
     ``pages`` needs page_id, run_id, entity_id, page_num and html. Pages
-    without html give nothing.
+    without html give nothing. Parsing is CPU-bound Python, and a compressed
+    page file can arrive as a single split, so an input with fewer than
+    ``min_partitions`` partitions (default: twice the default parallelism) is
+    spread round-robin first; a large input keeps its own splits.
     """
     keys = ["page_id", "run_id", "entity_id", "page_num"]
     src = pages.where(F.col("html").isNotNull()).select(*keys, "html")
+    if not src.isStreaming:
+        wanted = min_partitions or 2 * src.sparkSession.sparkContext.defaultParallelism
+        if src.rdd.getNumPartitions() < wanted:
+            src = src.repartition(wanted)
     out_schema = schemas.PAGE_RAW_ROWS
 
     def parse(batches):
