@@ -29,12 +29,15 @@ RECORD_COLUMNS = [
 
 
 def distinct_rows(listing_rows: DataFrame) -> DataFrame:
-    """One row per ``row_id``: rows delivered twice are verbatim copies.
+    """One row per ``row_id``: rows delivered twice are verbatim copies, so
+    whole-row ``distinct`` removes them.
 
-    Runs as a hash aggregate with map-side combine, so a row delivered many
-    times costs one shuffled row per map partition.
+    Whole-row distinct runs as a hash aggregate keyed on the row (no
+    aggregation buffers), with map-side combine: a row delivered many times
+    costs one shuffled row per map partition. Keeping one arbitrary row per
+    ``row_id`` would need a sort-based aggregate over every column instead.
     """
-    return listing_rows.dropDuplicates(["row_id"])
+    return listing_rows.distinct()
 
 
 def skip_reason(title_raw: Column, title: Column, href: Column, created_at: Column) -> Column:

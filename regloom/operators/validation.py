@@ -261,6 +261,10 @@ def apply_rules(records: DataFrame, book: RuleBook, set_col: str = "rule_set_id"
     if only_set is None and book.fatal_sets:
         keep = keep & ~rs.isin(book.fatal_sets)
     out["__keep"] = keep
+    # An always-true, non-deterministic column pins this projection: a filter
+    # that reads it stays above it, instead of being rewritten into the full
+    # rule expressions and pushed into the join that brings in the rule set.
+    out["__pin"] = F.spark_partition_id() >= 0
     for f in typed:
         if f == "created_at" and isinstance(schema[f], T.StringType):
             default = dates.coerce_date(F.col(f))
@@ -272,12 +276,19 @@ def apply_rules(records: DataFrame, book: RuleBook, set_col: str = "rule_set_id"
     return df.withColumns(out).drop(*coerced_cols)
 
 
+def where_flag(df: DataFrame, flag: str) -> DataFrame:
+    """Keep rows whose flag from ``apply_rules`` is true. Reading the pin
+    column keeps the filter above the projection, so the flag is evaluated
+    once, together with the values."""
+    return df.where(F.col(flag) & F.col("__pin"))
+
+
 def validate(records: DataFrame, book: RuleBook, set_col: str = "rule_set_id") -> DataFrame:
     """Validated records: runs with a fatal rule set give nothing; failing
     values are NULL; rows missing a required field are dropped."""
     flagged = apply_rules(records, book, set_col)
     helper = [c for c in flagged.columns if c.startswith("__")]
-    return flagged.where(F.col("__keep")).drop(*helper)
+    return where_flag(flagged, "__keep").drop(*helper)
 
 
 def rejected_runs(runs: DataFrame, book: RuleBook) -> DataFrame:
