@@ -34,10 +34,11 @@ REPLAY_OUTPUT = ["id", "run_id", "source", "source_id", "row_num", "created_at",
 CHECK_PAGES = 3
 
 
-def candidates(t: Tables) -> DataFrame:
+def candidates(t: Tables, raw_pages: DataFrame | None = None) -> DataFrame:
     """Candidate records of every run from its own source, with the run's
-    page count and rule set; created_at is still the listing's date text."""
-    pages = page_records(t).where(F.col("source") == "html").withColumn("source_id", F.col("page_id"))
+    page count and rule set; created_at is still the listing's date text.
+    ``raw_pages`` reuses page rows already parsed."""
+    pages = page_records(t, raw_pages).where(F.col("source") == "html").withColumn("source_id", F.col("page_id"))
     rows = feed_records(t).where(F.col("source") == "rows").withColumn("source_id", F.col("row_id"))
     cols = [c for c in BATCH_COLUMNS]
     return pages.select(*cols).unionByName(rows.select(*cols))
@@ -172,7 +173,7 @@ def gated_load(spark: SparkSession, folder: str) -> DataFrame:
     loaded = decisions.where("loaded").select("run_id")
     batch = valid.where(F.col("page_num") < F.col("num_pages")).join(loaded, "run_id", "left_semi")
     store = Store(spark, f"{work}/store", base=folder)
-    result = load_batch(batch, store, t.agencies, f"{work}/staging")
+    result = load_batch(batch, store, t.agencies, f"{work}/staging", with_metrics=False)
     inserted = result.inserted.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_inserted"))
     scraped = cands.where(F.col("page_num") < F.col("num_pages")).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("rows_scraped"))
@@ -191,12 +192,14 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     inserted by the in-order replay."""
     t = Tables(spark, folder)
     book = rule_book(t)
+    work = fresh_work_dir(spark, "run-summary")
+    parsed = stage(raw_page_rows(t), f"{work}/raw_page_rows")
     runs = t.crawl_runs.select("run_id", "entity_id", "source", "rule_set_id")
     page_counts = t.listing_pages.groupBy("run_id").agg(F.count(F.lit(1)).alias("html_pages"))
-    raw_pages = raw_page_rows(t).groupBy("run_id").agg(F.count(F.lit(1)).alias("html_raw"))
+    raw_pages = parsed.groupBy("run_id").agg(F.count(F.lit(1)).alias("html_raw"))
     feed = rec.distinct_rows(t.listing_rows).groupBy("run_id").agg(
         F.count_distinct("page_num").alias("rows_pages"), F.count(F.lit(1)).alias("rows_raw"))
-    cands = candidates(t)
+    cands = stage(candidates(t, parsed), f"{work}/candidates")
     cand_counts = cands.groupBy("run_id").agg(F.count(F.lit(1)).alias("candidates"))
     valid = validated(t, book, cands)
     valid_counts = valid.groupBy("run_id").agg(F.count(F.lit(1)).alias("valid"))
@@ -222,7 +225,7 @@ ITEM = ["title", "created_at", "external_link"]
 def listing_churn_by_run(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, listed items new, kept or gone against the agency's previous run."""
     t = Tables(spark, folder)
-    items = candidates(t).select("run_id", *ITEM).dropDuplicates(["run_id", *ITEM])
+    items = candidates(t).select("run_id", *ITEM).distinct()
     runs = t.crawl_runs.select("run_id", "entity_id", "started_at")
     # One row per run: the window runs over the run table, never over items.
     prev = runs.withColumn("prev_run", F.lag("run_id").over(Window.partitionBy("entity_id").orderBy(
