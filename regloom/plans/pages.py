@@ -107,3 +107,20 @@ def extract_validate_load(spark: SparkSession, folder: str) -> DataFrame:
     return result.inserted.select(
         "id", "page_id", "row_num", "run_id", "created_at", "update_at", "is_active", "title", "gtype", "entity",
         "external_link", "rtype_id", "summary", "classification_id")
+
+
+def fetch_coverage_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Per html run: pages its manifest asks for, pages fetched with html,
+    pages that failed or returned an error, and manifest pages never fetched."""
+    t = Tables(spark, folder)
+    runs = t.crawl_runs.where(F.col("source") == "html").select("run_id")
+    manifest = fetch.page_manifest(t.crawl_runs, t.agencies).join(runs, "run_id", "left_semi")
+    fetched = t.listing_pages.select("run_id", "page_num", "html", "error")
+    per_page = fetched.groupBy("run_id", "page_num").agg(
+        F.count_if(F.col("html").isNotNull() & F.col("error").isNull()).alias("__ok"))
+    joined = manifest.select("run_id", "page_num").join(per_page, ["run_id", "page_num"], "left")
+    return joined.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("asked"),
+        F.count_if(F.col("__ok") > 0).alias("fetched"),
+        F.count_if(F.col("__ok") == 0).alias("failed"),
+        F.count_if(F.col("__ok").isNull()).alias("missing"))

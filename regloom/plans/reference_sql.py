@@ -241,7 +241,27 @@ SELECT id, 'not_clean' AS problem, title, cleaned FROM t WHERE title IS NOT NULL
 UNION ALL SELECT id, 'too_long', title, cleaned FROM t WHERE length(cleaned) > 65
 UNION ALL SELECT id, 'empty', title, cleaned FROM t WHERE title IS NULL OR cleaned = ''"""
 
+FETCH_COVERAGE_BY_RUN = """
+WITH manifest AS (
+    SELECT c.run_id, CAST(unnest(range(0, greatest(c.num_pages, 1))) AS BIGINT) AS page_num
+    FROM crawl_runs c JOIN agencies a ON a.entity_id = c.entity_id WHERE c.source = 'html'),
+per_page AS (
+    SELECT run_id, page_num, count(*) FILTER (WHERE html IS NOT NULL AND error IS NULL) AS ok
+    FROM listing_pages GROUP BY run_id, page_num)
+SELECT m.run_id, count(*) AS asked, count(*) FILTER (WHERE p.ok > 0) AS fetched,
+       count(*) FILTER (WHERE p.ok = 0) AS failed, count(*) FILTER (WHERE p.ok IS NULL) AS missing
+FROM manifest m LEFT JOIN per_page p ON p.run_id = m.run_id AND p.page_num = m.page_num
+GROUP BY m.run_id"""
+
+STORE_LINK_AUDIT = f"""
+SELECT entity, count(*) AS rows, count(*) FILTER (WHERE external_link IS NULL) AS no_link,
+       count(*) FILTER (WHERE external_link IS NOT NULL
+                        AND NOT regexp_matches({_strip('external_link')}, '{_URL}')) AS rejected
+FROM regulations GROUP BY entity"""
+
 QUERIES = {
+    "fetch_coverage_by_run": FETCH_COVERAGE_BY_RUN,
+    "store_link_audit": STORE_LINK_AUDIT,
     "records_from_rows": RECORDS_FROM_ROWS,
     "clean_quotes_text": CLEAN_QUOTES_TEXT,
     "sentence_case_summary": SENTENCE_CASE_SUMMARY,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regloom.functions import dates, text
+from regloom.functions.coerce import coerce_url
 from regloom.operators import incremental as inc
 from regloom.operators.joins import null_safe_join
 from regloom.operators.loader import repair_children, stage
@@ -302,3 +303,14 @@ def create_store_tables(spark: SparkSession, folder: str) -> DataFrame:
     counts = {"regulations": store.parents().count(), "regulations_component": store.children().count()}
     return spark.createDataFrame([(name, flag, counts[name]) for name, flag in created],
                                  "table_name string, created boolean, rows bigint")
+
+
+def store_link_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored entity text: parents whose link the url rule would reject
+    now (missing, percent-encoded, not http(s), undotted host)."""
+    regs = Tables(spark, folder).regulations.select("entity", "external_link")
+    bad = coerce_url(F.col("external_link")).isNull()
+    return regs.groupBy("entity").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("external_link").isNull()).alias("no_link"),
+        F.count_if(F.col("external_link").isNotNull() & bad).alias("rejected"))
