@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from regloom.functions.text import cut
 from regloom.operators import incremental as inc
 from regloom.operators import loader
-from regloom.operators.joins import join_dimension
 from regloom.plans.checks import rule_book, validated_feed
 from regloom.session import fresh_work_dir
 from regloom.sources.store import Store
@@ -75,10 +74,10 @@ def insert_previews(spark: SparkSession, folder: str) -> DataFrame:
         "entity_id", F.lit("new").alias("kind"), "row_id", cut(F.col("title"), 60).alias("title"),
         "created_at", cut(F.col("external_link"), 50).alias("external_link"),
         F.coalesce(cut(F.col("summary"), 80), F.lit(NO_SUMMARY)).alias("summary"), *ORDER)
-    w = Window.partitionBy("entity_id", "kind").orderBy(*order)
-    both = dups.unionByName(new).withColumn("seq", F.row_number().over(w))
-    limit = F.when(F.col("kind") == "duplicate", 3).otherwise(10)
-    return both.where(F.col("seq") <= limit).select(
+    w = Window.partitionBy("entity_id").orderBy(*order)
+    first_dups = dups.withColumn("seq", F.row_number().over(w)).where(F.col("seq") <= 3)
+    first_new = new.withColumn("seq", F.row_number().over(w)).where(F.col("seq") <= 10)
+    return first_dups.unionByName(first_new).select(
         "entity_id", "kind", F.col("seq").cast("int"), "row_id", "title", "created_at", "external_link", "summary")
 
 
