@@ -74,13 +74,16 @@ def plan_new_parents(batch: DataFrame, store: Store, staging: str, order: list[s
 
 
 def load_batch(batch: DataFrame, store: Store, agencies: DataFrame, staging: str,
-               order: list[str] = inc.ORDER, with_metrics: bool = True) -> LoadResult:
+               order: list[str] = inc.ORDER, with_metrics: bool = True, entity: str | None = None) -> LoadResult:
     """Insert the batch's unseen records into ``store``.
 
     ``batch`` holds validated records with ``entity_id``, ``run_id``,
-    ``started_at``, ``page_num``, ``row_num`` and ``source_id``. An empty set
-    of new rows skips both writes. Write errors propagate.
+    ``started_at``, ``page_num``, ``row_num`` and ``source_id``. With
+    ``entity``, rows of other entities are ignored and not counted. An empty
+    set of new rows skips both writes. Write errors propagate.
     """
+    if entity is not None:
+        batch = batch.where(F.col("entity") == entity)
     classified, with_ids, start = plan_new_parents(batch, store, staging, order, with_metrics)
     staged = stage(with_ids, f"{staging}/parents")
     metrics = stage(inc.load_counts(classified, store.parents(), agencies), f"{staging}/metrics") \
