@@ -64,12 +64,15 @@ def with_record_values(raw: DataFrame, agencies: DataFrame, runs: DataFrame) ->
     df = join_dimension(df, rn, "run_id", "left")
     title = text.clean_text(F.col("title_raw"))
     created = dates.normalise_date_text(F.col("date_attr"), F.col("date_span"), F.col("date_cell"))
-    summary = F.when(F.col("summary_raw").isNotNull(), text.sentence_case(text.clean_text(F.col("summary_raw"))))
+    # Cleaned once in its own projection: sentence case reads it three times,
+    # and summaries run to several kilobytes.
     df = df.withColumns({
         "title": title,
         "created_at": created,
-        "summary": summary,
+        "__summary_clean": text.clean_text(F.col("summary_raw")),
     })
+    df = df.withColumn("summary", F.when(F.col("summary_raw").isNotNull(),
+                                         text.sentence_case(F.col("__summary_clean")))).drop("__summary_clean")
     return df.withColumns({
         "reason": skip_reason(F.col("title_raw"), F.col("title"), F.col("href"), F.col("created_at")),
         "external_link": text.absolute_link(F.col("href"), F.col("origin")),
