@@ -60,10 +60,11 @@ def test_assign_ids_dense_and_ordered(spark):
             for row in range(1, 4):
                 rows.append((run, page, row, T0 + dt.timedelta(days=run // 2, hours=-run)))
     df = spark.createDataFrame(rows, "run_id bigint, page_num bigint, row_num int, started_at timestamp_ntz")
-    out = assign_ids(df.repartition(4), 100).orderBy("id").collect()
-    assert [r.id for r in out] == list(range(101, 101 + len(rows)))
-    keys = [(r.started_at, r.run_id, r.page_num, r.row_num) for r in out]
-    assert keys == sorted(keys)
+    for bucket_rows in (4096, 2):
+        out = assign_ids(df.repartition(4), 100, bucket_rows=bucket_rows).orderBy("id").collect()
+        assert [r.id for r in out] == list(range(101, 101 + len(rows)))
+        keys = [(r.started_at, r.run_id, r.page_num, r.row_num) for r in out]
+        assert keys == sorted(keys)
 
 
 def test_load_is_idempotent_and_children_run_against_parents(spark, scratch):
