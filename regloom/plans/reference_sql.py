@@ -259,7 +259,64 @@ SELECT entity, count(*) AS rows, count(*) FILTER (WHERE external_link IS NULL) A
                         AND NOT regexp_matches({_strip('external_link')}, '{_URL}')) AS rejected
 FROM regulations GROUP BY entity"""
 
+_NOT_WS = r"[^\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]"
+
+
+def _single_spaced(col: str) -> str:
+    return f"regexp_replace({col}, '{_WS}+', ' ', 'g')"
+
+
+_DATE_SHAPE = r"\d{4}-\d{1,2}-\d{1,2}"
+_TIME_SHAPE = r"\d{1,2}:\d{1,2}:\d{1,2}"
+
+
+def _parse_full(text: str) -> str:
+    return (f"CASE WHEN regexp_full_match({text}, '{_DATE_SHAPE} {_TIME_SHAPE}') AND NOT starts_with({text}, '0000')"
+            f" THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S') END")
+
+
+def _parse_day(text: str) -> str:
+    return (f"CASE WHEN regexp_full_match({text}, '{_DATE_SHAPE}') AND NOT starts_with({text}, '0000')"
+            f" THEN try_strptime({text}, '%Y-%m-%d') END")
+
+
+LENIENT_TIMESTAMP = f"""
+WITH {_VALUED}
+SELECT row_id, created_at AS value,
+       coalesce({_parse_full(_single_spaced('created_at'))},
+                {_parse_day(f"regexp_extract(created_at, '^{_WS}*({_NOT_WS}+)', 1)")}) AS parsed
+FROM records"""
+
+COERCE_DATE_VALUES = f"""
+WITH {_VALUED},
+s AS (SELECT row_id, created_at AS value, {_single_spaced(_strip('created_at'))} AS t FROM records)
+SELECT row_id, value, coalesce({_parse_full('t')}, {_parse_day('t')}) AS parsed,
+       coalesce({_parse_full('t')}, {_parse_day('t')}) IS NOT NULL AS valid
+FROM s"""
+
+_ISO = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?"
+
+STRIP_TIME_ZONE = f"""
+SELECT row_id,
+       CASE WHEN regexp_full_match(date_attr, '{_ISO}') AND NOT starts_with(date_attr, '0000')
+            THEN try_strptime(left(date_attr, 19), '%Y-%m-%dT%H:%M:%S') END AS wall_clock,
+       CASE WHEN regexp_full_match(date_attr, '{_ISO}') AND length(date_attr) > 19 THEN substr(date_attr, 20) END
+           AS utc_offset
+FROM (SELECT DISTINCT * FROM listing_rows) WHERE date_attr IS NOT NULL"""
+
+ENTITY_NAME_VARIANTS = """
+WITH names AS (SELECT entity_id, entity_name, lower(strip_accents(entity_name)) AS f FROM agencies),
+folds AS (SELECT f, min(entity_id) AS entity_id FROM names GROUP BY f HAVING count(*) = 1),
+spellings AS (SELECT entity, count(*) AS rows FROM regulations WHERE entity IS NOT NULL GROUP BY entity)
+SELECT s.entity AS variant, f.entity_id, s.rows
+FROM spellings s JOIN folds f ON lower(strip_accents(s.entity)) = f.f
+WHERE s.entity NOT IN (SELECT entity_name FROM names)"""
+
 QUERIES = {
+    "lenient_timestamp": LENIENT_TIMESTAMP,
+    "coerce_date_values": COERCE_DATE_VALUES,
+    "strip_time_zone": STRIP_TIME_ZONE,
+    "entity_name_variants": ENTITY_NAME_VARIANTS,
     "fetch_coverage_by_run": FETCH_COVERAGE_BY_RUN,
     "store_link_audit": STORE_LINK_AUDIT,
     "records_from_rows": RECORDS_FROM_ROWS,
