@@ -11,6 +11,7 @@ from regloom.functions import coerce
 from regloom.operators import validation as val
 from regloom.operators.joins import join_dimension
 from regloom.plans.feed import RECORD_OUTPUT, feed_records
+from regloom.session import fresh_work_dir
 from regloom.tables import Tables
 
 
@@ -33,8 +34,14 @@ def rule_set_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed records validated with each run's rule set."""
-    return validated_feed(Tables(spark, folder)).select(*RECORD_OUTPUT)
+    """Feed records validated with each run's rule set. Every rule set is
+    checked first; runs whose set is fatal are written to a report table and
+    give no rows."""
+    t = Tables(spark, folder)
+    book = rule_book(t)
+    work = fresh_work_dir(spark, "validate-records")
+    val.rejected_runs(t.crawl_runs, book).write.parquet(f"{work}/rejected_runs")
+    return validated_feed(t, book).select(*RECORD_OUTPUT)
 
 
 def validation_metrics(spark: SparkSession, folder: str) -> DataFrame:
