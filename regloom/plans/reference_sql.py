@@ -312,7 +312,14 @@ SELECT s.entity AS variant, f.entity_id, s.rows
 FROM spellings s JOIN folds f ON lower(strip_accents(s.entity)) = f.f
 WHERE s.entity NOT IN (SELECT entity_name FROM names)"""
 
+STORED_SUMMARY_AUDIT = f"""
+WITH c AS (SELECT id, summary, {_clean('summary')} AS cleaned FROM regulations WHERE summary IS NOT NULL),
+e AS (SELECT id, summary, cleaned, {_sentence('cleaned')} AS expected FROM c)
+SELECT id, 'not_clean' AS problem, expected FROM e WHERE summary <> cleaned
+UNION ALL SELECT id, 'not_sentence_case', expected FROM e WHERE cleaned <> expected"""
+
 QUERIES = {
+    "stored_summary_audit": STORED_SUMMARY_AUDIT,
     "lenient_timestamp": LENIENT_TIMESTAMP,
     "coerce_date_values": COERCE_DATE_VALUES,
     "strip_time_zone": STRIP_TIME_ZONE,

@@ -314,3 +314,16 @@ def store_link_audit(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("external_link").isNull()).alias("no_link"),
         F.count_if(F.col("external_link").isNotNull() & bad).alias("rejected"))
+
+
+def stored_summary_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored summaries that the extraction rules would have written
+    differently: not clean text, or clean but not sentence-cased."""
+    regs = Tables(spark, folder).regulations.where(F.col("summary").isNotNull()).select("id", "summary")
+    regs = regs.withColumn("__clean", text.clean_text(F.col("summary")))
+    regs = regs.withColumn("expected", text.sentence_case(F.col("__clean")))
+    problems = F.array_compact(F.array(
+        F.when(F.col("summary") != F.col("__clean"), F.lit("not_clean")),
+        F.when(F.col("__clean") != F.col("expected"), F.lit("not_sentence_case")),
+    ))
+    return regs.select("id", F.explode(problems).alias("problem"), "expected")

@@ -268,3 +268,12 @@ def approx_distinct_keys_per_entity(spark: SparkSession, folder: str) -> DataFra
     return records.groupBy("entity_id").agg(
         F.count(F.lit(1)).alias("listed_rows"),
         F.approx_count_distinct(F.struct(*ITEM), 0.01).cast("double").alias("approx_items"))
+
+
+def entity_monthly_inserts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agency and month of creation date, parents the in-order replay of
+    every run would insert: how far back each agency's backlog reaches."""
+    t = Tables(spark, folder)
+    new = inc.new_rows(validated(t, rule_book(t)), t.regulations)
+    month = F.to_date(F.date_trunc("month", F.col("created_at")))
+    return new.groupBy("entity_id", month.alias("month")).agg(F.count(F.lit(1)).alias("inserted"))

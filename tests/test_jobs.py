@@ -131,3 +131,9 @@ def test_extract_validate_load_ids_are_dense(spark, folder):
     ids = sorted(r.id for r in out.select("id").collect())
     top = Tables(spark, folder).regulations.agg(F.max("id")).first()[0]
     assert ids == list(range(top + 1, top + 1 + len(ids)))
+
+
+def test_monthly_inserts_add_up_to_the_run_funnel(spark, folder):
+    monthly = runs.entity_monthly_inserts(spark, folder).agg(F.sum("inserted")).first()[0]
+    funnel = runs.run_summary(spark, folder).agg(F.sum("inserted")).first()[0]
+    assert monthly == funnel and monthly > 0
