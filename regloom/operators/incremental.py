@@ -55,16 +55,31 @@ def first_per_key(batch: DataFrame, order: list[str] = ORDER) -> DataFrame:
     return grouped.select(*KEY, "__first.*", "copies")
 
 
+def classify_keyed(keyed: DataFrame, regulations: DataFrame) -> DataFrame:
+    """Per key of ``first_per_key`` output: whether it is stored, with the
+    stored copy count and smallest id. Both sides have unique keys."""
+    joined = null_safe_join(keyed, stored_keys(regulations), KEY, "left")
+    return joined.withColumn("stored", F.col("matches").isNotNull())
+
+
 def classify_batch(batch: DataFrame, regulations: DataFrame, order: list[str] = ORDER) -> DataFrame:
     """Per key of the batch: its first copy, copy count and whether it is stored.
 
     Both inputs are reduced to unique keys first, so this join never meets a
     hot key.
     """
-    keyed = first_per_key(with_key(batch), order)
-    stored = stored_keys(regulations)
-    joined = null_safe_join(keyed, stored, KEY, "left")
-    return joined.withColumn("stored", F.col("matches").isNotNull())
+    return classify_keyed(first_per_key(with_key(batch), order), regulations)
+
+
+def near_keys(regulations: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The stored parents whose key is among ``keyed``'s keys.
+
+    The batch's keys are broadcast into a semi join, so the store is filtered
+    where it is read and never shuffled; callers broadcast only a key set
+    whose size they have counted.
+    """
+    keys = F.broadcast(keyed.select(*KEY))
+    return null_safe_join(with_key(regulations), keys, KEY, "left_semi").drop(*KEY)
 
 
 def new_rows(batch: DataFrame, regulations: DataFrame, order: list[str] = ORDER) -> DataFrame:

@@ -51,26 +51,33 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# A batch with at most this many distinct keys is broadcast to filter the
+# store where it is read, instead of shuffling the whole store's keys.
+BROADCAST_KEYS_MAX = 2_000_000
+
+
 def plan_new_parents(batch: DataFrame, store: Store, staging: str, order: list[str] = inc.ORDER,
                      with_metrics: bool = True) -> tuple[DataFrame | None, DataFrame, int]:
     """(classified keys or None, new rows with ids, largest id before them).
 
-    ``order`` decides which copy of a key is kept; ids always follow listing
-    order (run time, run, page, row). With metrics the per-key classification
-    is staged, so counts and new rows come from one pass; without, new rows
-    come straight from the anti join.
+    The batch is reduced to one staged row per key. When that key set is
+    small enough (counted), only the stored parents holding one of its keys
+    take part in the comparison, found by a broadcast semi join; otherwise
+    the whole store's keys are aggregated and joined. ``order`` decides which
+    copy of a key is kept; ids always follow listing order (run time, run,
+    page, row).
     """
     parents = store.parents()
     start = max_id(parents)
+    keyed = stage(inc.first_per_key(inc.with_key(batch), order), f"{staging}/keys")
+    candidates = inc.near_keys(parents, keyed) if keyed.count() <= BROADCAST_KEYS_MAX else parents
+    classified = inc.classify_keyed(keyed, candidates)
     if with_metrics:
-        classified = stage(inc.classify_batch(batch, parents, order), f"{staging}/classified")
-        fresh = classified.where(~F.col("stored")).withColumn("title", F.col("__k_title")).drop(
-            *inc.KEY, "copies", "matches", "first_id", "stored")
-    else:
-        classified = None
-        fresh = inc.new_rows(batch, parents, order)
+        classified = stage(classified, f"{staging}/classified")
+    fresh = classified.where(~F.col("stored")).withColumn("title", F.col("__k_title")).drop(
+        *inc.KEY, "copies", "matches", "first_id", "stored")
     with_ids = assign_ids(fresh, start, row_order=("row_num", "source_id"))
-    return classified, with_ids, start
+    return (classified if with_metrics else None), with_ids, start
 
 
 def load_batch(batch: DataFrame, store: Store, agencies: DataFrame, staging: str,
