@@ -40,8 +40,7 @@ def candidates(t: Tables, raw_pages: DataFrame | None = None) -> DataFrame:
     ``raw_pages`` reuses page rows already parsed."""
     pages = page_records(t, raw_pages).where(F.col("source") == "html").withColumn("source_id", F.col("page_id"))
     rows = feed_records(t).where(F.col("source") == "rows").withColumn("source_id", F.col("row_id"))
-    cols = [c for c in BATCH_COLUMNS]
-    return pages.select(*cols).unionByName(rows.select(*cols))
+    return pages.select(*BATCH_COLUMNS).unionByName(rows.select(*BATCH_COLUMNS))
 
 
 def validated(t: Tables, book: val.RuleBook, cands: DataFrame | None = None) -> DataFrame:
@@ -83,7 +82,10 @@ class Replay:
             part = staged.where(F.col("__unit") == unit).drop("__unit")
             self.ledger.load(unit, part, self.t.agencies, record_runs=True, checked=True, with_metrics=False)
         out = self.ledger.inserted()
-        return out if out is not None else self.spark.createDataFrame([], "id long")
+        if out is None:
+            # Nothing was ever loaded: an empty result with the batch's columns and an id.
+            return batch.limit(0).withColumn("id", F.lit(None).cast("bigint"))
+        return out
 
 
 def replay_runs_incremental(spark: SparkSession, folder: str) -> DataFrame:
