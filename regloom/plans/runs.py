@@ -73,8 +73,9 @@ class Replay:
             batch = batch.join(loaded.select("run_id"), "run_id", "left_anti")
         chunk_key = F.concat(F.lit("p"), F.date_format(F.date_trunc(self.period, "started_at"), "yyyyMMdd"))
         attempt = f"{self.root}/batch-{uuid.uuid4().hex[:12]}"
-        batch.withColumn("__unit", chunk_key).write.partitionBy("__unit").parquet(attempt)
-        staged = self.spark.read.parquet(attempt)
+        with_unit = batch.withColumn("__unit", chunk_key)
+        with_unit.write.partitionBy("__unit").parquet(attempt)
+        staged = self.spark.read.schema(with_unit.schema).parquet(attempt)
         # One value per calendar period: the driver only sees period names.
         units = [r[0] for r in staged.select("__unit").distinct().orderBy("__unit").collect()]
         self.ledger.finish_interrupted()
