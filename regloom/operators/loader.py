@@ -48,7 +48,7 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     lineage cut, and any later job reads exactly these rows."""
     spark = df.sparkSession
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 # A batch with at most this many distinct keys is broadcast to filter the
