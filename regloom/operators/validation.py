@@ -7,7 +7,7 @@ and drops rows with NULL in a required field. NULL input is always valid and
 '' satisfies ``required``.
 
 Rule sets are configuration: the rules of the sets in use are collected to
-the driver (their number is checked) and compiled into one Spark expression
+the Spark driver (their number is checked) and compiled into one Spark expression
 per field that switches on the row's ``rule_set_id``. Records of every run are
 therefore validated in a single narrow, code-generated pass with no shuffle,
 whatever mix of rule sets the runs use.

@@ -76,7 +76,7 @@ class Replay:
         with_unit = batch.withColumn("__unit", chunk_key)
         with_unit.write.partitionBy("__unit").parquet(attempt)
         staged = self.spark.read.schema(with_unit.schema).parquet(attempt)
-        # One value per calendar period: the driver only sees period names.
+        # One value per calendar period: only period names reach the Spark driver.
         units = [r[0] for r in staged.select("__unit").distinct().orderBy("__unit").collect()]
         self.ledger.finish_interrupted()
         for unit in units:

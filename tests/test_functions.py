@@ -20,10 +20,10 @@ def test_clean_text(spark):
 
 
 def test_sentence_case(spark):
-    got = one_col(spark, ["POR la ANI", "¿QUÉ", "", "a", "ßIGMA", "école MAISON"],
+    got = one_col(spark, ["POR la AGENCIA", "¿QUÉ", "", "a", "ßIGMA", "école MAISON"],
                   text.sentence_case)
     # The sharp s has no single-character upper case, so it stays.
-    assert got == ["Por la ani", "¿qué", "", "A", "ßigma", "École maison"]
+    assert got == ["Por la agencia", "¿qué", "", "A", "ßigma", "École maison"]
 
 
 def test_absolute_link(spark):
