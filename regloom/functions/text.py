@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # The sixteen quote marks removed from listing text: U+0022 U+0027 U+0060 U+00AB
 # U+00B4 U+00BB U+2018 U+2019 U+201A U+201C U+201D U+201E U+2032 U+2033 U+2039 U+203A.
-QUOTES = "\u0022\u0027\u0060\u00ab\u00b4\u00bb\u2018\u2019\u201a\u201c\u201d\u201e\u2032\u2033\u2039\u203a"
+QUOTES = "\"'`«´»‘’‚“”„′″‹›"
 
 # Python's white space set as a Java regex class: space separators, tab to
 # carriage return, U+001C to U+001F and U+0085.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 # Python's white space set and the sixteen quote marks, as in the column functions.
 _WS = r"[\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]"
-_QUOTES = "\u0022\u0027\u0060\u00ab\u00b4\u00bb\u2018\u2019\u201a\u201c\u201d\u201e\u2032\u2033\u2039\u203a"
+_QUOTES = "\"'`«´»‘’‚“”„′″‹›"
 _Q_SQL = _QUOTES.replace("'", "''")
 
 
