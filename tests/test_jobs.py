@@ -137,3 +137,16 @@ def test_monthly_inserts_add_up_to_the_run_funnel(spark, folder):
     monthly = runs.entity_monthly_inserts(spark, folder).agg(F.sum("inserted")).first()[0]
     funnel = runs.run_summary(spark, folder).agg(F.sum("inserted")).first()[0]
     assert monthly == funnel and monthly > 0
+
+
+def test_results_do_not_depend_on_partitioning(spark, folder):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            loaded = loading.load_row_feed(spark, folder)
+            results.append({(r.id, r.row_id) for r in loaded.select("id", "row_id").collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] and results[0]
