@@ -2,9 +2,11 @@
 
 Steps, each a Spark job:
 
-1. Classify the batch against the store: one row per key with its first copy,
-   copy count and whether it is stored. Written to the staging folder, which
-   cuts the lineage and lets metrics and new rows share one pass.
+1. Reduce the batch to one staged row per key (first copy, copy count) and
+   classify it against the store: stored or not. A key set small enough to
+   broadcast filters the store where it is read; a larger one is joined by
+   shuffle. With metrics, the classification is staged too, so counts and new
+   rows share one pass.
 2. Give the new rows ids continuing from the store's largest id, in listing
    order, and stage them with their ids. Both appends read this staged table,
    so appending parents cannot change which rows get children.
@@ -52,8 +54,9 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 
 
 # A batch with at most this many distinct keys is broadcast to filter the
-# store where it is read, instead of shuffling the whole store's keys.
-BROADCAST_KEYS_MAX = 2_000_000
+# store where it is read, instead of shuffling the whole store's keys. A key
+# is about 200 bytes, so the broadcast stays near 40 MB at most.
+BROADCAST_KEYS_MAX = 200_000
 
 
 def plan_new_parents(batch: DataFrame, store: Store, staging: str, order: list[str] = inc.ORDER,
