@@ -111,3 +111,9 @@ def test_ledger_completes_an_interrupted_unit(spark, scratch):
 
 def store_parent_cols():
     return [f.name for f in schemas.REGULATIONS.fields]
+
+
+def test_load_without_broadcast_of_batch_keys(spark, scratch, monkeypatch):
+    from regloom.operators import loader
+    monkeypatch.setattr(loader, "BROADCAST_KEYS_MAX", 0)
+    test_load_is_idempotent_and_children_run_against_parents(spark, scratch)
