@@ -357,3 +357,188 @@ QUERIES = {
     "classify_rtype": CLASSIFY_RTYPE,
     "store_title_audit": STORE_TITLE_AUDIT,
 }
+
+
+# ---------------------------------------------------------------- validation
+# Rule patterns are tested for validity with the SQL engine's own regex syntax,
+# which agrees with Python's for the patterns a rule set holds in practice
+# (anchors, classes, repetition, alternation, inline case folding).
+
+_STRING_FIELDS = ["title", "gtype", "entity", "external_link", "summary", "created_at"]
+_INT_FIELDS = ["rtype_id", "classification_id"]
+_FIELDS = _STRING_FIELDS + _INT_FIELDS + ["is_active", "update_at"]
+_TRUE = "('true', '1', 'yes', 'y')"
+_FALSE = "('false', '0', 'no', 'n')"
+
+
+def _ts_text(x: str) -> str:
+    return f"strftime({x}, '%Y-%m-%d %H:%M:%S')"
+
+
+def _date_of_text(x: str) -> str:
+    t = _single_spaced(_strip(x))
+    return f"coalesce({_parse_full(t)}, {_parse_day(t)})"
+
+
+def _coerced(f: str, a: str) -> tuple[str, str]:
+    """(coerced value, its text) of field ``f`` under the rule aliased ``a``."""
+    c = f"r.{f}"
+    t = f"{a}.rule_type"
+    if f in _STRING_FIELDS:
+        s = _strip(c)
+        as_int = f"CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+(_[0-9]+)*') THEN TRY_CAST(replace({s}, '_', '') AS BIGINT) END"
+        as_bool = (f"CASE WHEN lower({s}) IN {_TRUE} THEN true WHEN lower({s}) IN {_FALSE} THEN false END")
+        as_date = _date_of_text(c)
+        as_url = f"CASE WHEN regexp_matches({s}, '{_URL}') THEN {s} END"
+        if f == "created_at":
+            value = (f"CASE WHEN {t} = 'date' THEN {_ts_text(as_date)} WHEN {t} = 'integer' THEN TRY_CAST({as_int} AS VARCHAR)"
+                     f" WHEN {t} = 'boolean' THEN CAST({as_bool} AS VARCHAR) WHEN {t} = 'url' THEN {as_url}"
+                     f" ELSE {c} END")
+            # Stored as a timestamp whatever the rule.
+            value_ts = (f"CASE WHEN {t} = 'date' THEN {as_date} WHEN {t} IN ('integer', 'boolean', 'url')"
+                        f" THEN {_date_of_text('(' + value + ')')} ELSE {as_date} END")
+            text = (f"CASE WHEN {t} = 'date' THEN {_ts_text(as_date)} WHEN {t} = 'boolean' THEN"
+                    f" CASE WHEN {as_bool} THEN 'True' WHEN NOT {as_bool} THEN 'False' END ELSE ({value}) END")
+            return value_ts, text
+        value = (f"CASE WHEN {t} = 'integer' THEN CAST({as_int} AS VARCHAR) WHEN {t} = 'boolean' THEN"
+                 f" CAST({as_bool} AS VARCHAR) WHEN {t} = 'date' THEN {_ts_text(as_date)} WHEN {t} = 'url' THEN"
+                 f" {as_url} ELSE {c} END")
+        text = (f"CASE WHEN {t} = 'boolean' THEN CASE WHEN {as_bool} THEN 'True' WHEN NOT {as_bool} THEN 'False' END"
+                f" ELSE ({value}) END")
+        return value, text
+    if f in _INT_FIELDS:
+        s = f"CAST({c} AS VARCHAR)"
+        value = (f"CASE WHEN {t} = 'boolean' THEN CASE WHEN {s} IN {_TRUE} THEN 1 WHEN {s} IN {_FALSE} THEN 0 END"
+                 f" WHEN {t} IN ('date') THEN NULL WHEN {t} = 'url' THEN NULL ELSE {c} END")
+        text = (f"CASE WHEN {t} = 'boolean' THEN CASE WHEN {s} IN {_TRUE} THEN 'True' WHEN {s} IN {_FALSE} THEN 'False'"
+                f" END ELSE CAST(({value}) AS VARCHAR) END")
+        return f"CAST(({value}) AS INTEGER)", text
+    if f == "is_active":
+        value = f"CASE WHEN {t} IN ('integer', 'date', 'url') THEN NULL ELSE {c} END"
+        text = f"CASE WHEN ({value}) THEN 'True' WHEN NOT ({value}) THEN 'False' END"
+        return value, text
+    # update_at, a timestamp
+    value = (f"CASE WHEN {t} IN ('integer', 'boolean', 'url') THEN NULL"
+             f" WHEN {t} = 'date' AND epoch_us({c}) % 1000000 <> 0 THEN NULL ELSE {c} END")
+    return value, _ts_text(f"({value})")
+
+
+def _checked(f: str, a: str) -> str:
+    value, text = _coerced(f, a)
+    return (f"CASE WHEN {a}.pattern IS NULL OR ({value}) IS NULL THEN ({value})"
+            f" WHEN regexp_matches(({text}), '^(?:' || {a}.pattern || ')') THEN ({value}) END")
+
+
+def _validated_cte() -> str:
+    joins = "\n".join(
+        f"    LEFT JOIN field_rules q{i} ON q{i}.rule_set_id = r.rule_set_id AND q{i}.field_name = '{f}'"
+        for i, f in enumerate(_FIELDS))
+    cols = ",\n".join(f"        {_checked(f, f'q{i}')} AS v_{f}" for i, f in enumerate(_FIELDS))
+    given = ",\n".join(f"        r.{f} IS NOT NULL AS g_{f}, q{i}.rule_id IS NOT NULL AS ruled_{f},"
+                       f" coalesce(q{i}.required, false) AS req_{f}" for i, f in enumerate(_FIELDS))
+    keep = " AND ".join(f"(NOT req_{f} OR v_{f} IS NOT NULL)" for f in _FIELDS)
+    known = ", ".join(f"'{f}'" for f in _FIELDS)
+    return f"""
+fatal AS (
+    SELECT DISTINCT rule_set_id FROM field_rules
+    WHERE pattern IS NOT NULL AND try(regexp_matches('', pattern)) IS NULL),
+rec AS (
+    SELECT x.*, c.rule_set_id FROM records x JOIN crawl_runs c ON c.run_id = x.run_id
+    WHERE c.rule_set_id NOT IN (SELECT rule_set_id FROM fatal)),
+coerced AS (
+    SELECT r.row_id, r.run_id, r.entity_id, r.page_num, r.row_num, r.rule_set_id,
+{cols},
+{given},
+        EXISTS (SELECT 1 FROM field_rules u WHERE u.rule_set_id = r.rule_set_id AND u.required
+                AND u.field_name NOT IN ({known})) AS lacks_required
+    FROM rec r
+{joins}
+),
+validated AS (
+    SELECT row_id, run_id, entity_id, page_num, row_num, v_created_at AS created_at, v_update_at AS update_at,
+           v_is_active AS is_active, v_title AS title, v_gtype AS gtype, v_entity AS entity,
+           v_external_link AS external_link, v_rtype_id AS rtype_id, v_summary AS summary,
+           v_classification_id AS classification_id
+    FROM coerced WHERE {keep} AND NOT lacks_required)"""
+
+
+VALIDATE_RECORDS = f"WITH {_VALUED},{_validated_cte()}\nSELECT * FROM validated"
+
+QUERIES["validate_records"] = VALIDATE_RECORDS
+
+_NULL_SAFE = " AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in ["k_entity", "k_title", "k_created", "k_link"])
+_KEYS = "k_entity, k_title, k_created, k_link"
+
+_LOAD_CTES = f"""
+keyed AS (
+    SELECT v.*, c.started_at, v.entity AS k_entity, {_strip('v.title')} AS k_title, v.created_at AS k_created,
+           coalesce(v.external_link, '') AS k_link
+    FROM validated v JOIN crawl_runs c ON c.run_id = v.run_id),
+stored AS (
+    SELECT entity AS k_entity, {_strip('title')} AS k_title, created_at AS k_created,
+           coalesce(external_link, '') AS k_link, count(*) AS matches, min(id) AS first_id
+    FROM regulations GROUP BY ALL),
+ranked AS (
+    SELECT k.*, row_number() OVER (PARTITION BY {_KEYS} ORDER BY started_at, run_id, page_num, row_num, row_id) AS rn,
+           EXISTS (SELECT 1 FROM stored b WHERE {_NULL_SAFE.replace('a.', 'k.')}) AS is_stored
+    FROM keyed k)"""
+
+
+def _with_load(select: str) -> str:
+    return f"WITH {_VALUED},{_validated_cte()},{_LOAD_CTES}\n{select}"
+
+
+UNSTORED_VALID_RECORDS = _with_load("""
+SELECT row_id, run_id, created_at, k_title AS title, entity, external_link, summary, rtype_id
+FROM ranked WHERE rn = 1 AND NOT is_stored""")
+
+STORED_DUPLICATE_ROWS = _with_load(f"""
+SELECT a.row_id, a.run_id, b.matches, b.first_id FROM keyed a JOIN stored b ON {_NULL_SAFE}""")
+
+LOAD_METRICS = _with_load("""
+SELECT r.entity_id, count(*) AS processed,
+       (SELECT count(*) FROM regulations g JOIN agencies ag ON g.entity = ag.entity_name
+        WHERE ag.entity_id = r.entity_id) AS existing,
+       count(*) FILTER (WHERE is_stored) AS stored_duplicates,
+       count(*) FILTER (WHERE NOT is_stored AND rn > 1) AS batch_duplicates,
+       count(*) FILTER (WHERE NOT is_stored AND rn = 1) AS inserted
+FROM ranked r GROUP BY r.entity_id""")
+
+TOP_CREATED_DATES = _with_load("""
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, created_at NULLS FIRST) AS INTEGER) AS rank, created_at, rows
+FROM (SELECT created_at, count(*) AS rows FROM ranked WHERE rn = 1 AND NOT is_stored GROUP BY created_at)
+ORDER BY rows DESC, created_at NULLS FIRST LIMIT 5""")
+
+_MISSING = "\nUNION ALL ".join(
+    f"SELECT row_id, run_id, '{f}' AS field_name FROM coerced WHERE req_{f} AND v_{f} IS NULL" for f in _FIELDS)
+
+REQUIRED_FIELD_FILTER = f"""WITH {_VALUED},{_validated_cte()}
+{_MISSING}
+UNION ALL SELECT c.row_id, c.run_id, u.field_name FROM coerced c
+JOIN field_rules u ON u.rule_set_id = c.rule_set_id AND u.required
+WHERE u.field_name NOT IN ({", ".join(f"'{f}'" for f in _FIELDS)})"""
+
+_INVALID = "\n".join(
+    f"        WHEN '{f}' THEN count(*) FILTER (WHERE g_{f} AND ruled_{f} AND v_{f} IS NULL)" for f in _FIELDS)
+
+VALIDATION_METRICS = f"""WITH {_VALUED},{_validated_cte()},
+per_run AS (SELECT run_id, rule_set_id, count(*) AS input_rows FROM coerced GROUP BY run_id, rule_set_id),
+valid_per_run AS (SELECT run_id, count(*) AS valid_rows FROM validated GROUP BY run_id),
+invalid AS (
+    SELECT c.run_id, u.field_name,
+           {" + ".join(f"count(*) FILTER (WHERE u.field_name = '{f}' AND c.g_{f} AND c.v_{f} IS NULL)" for f in _FIELDS)}
+               AS invalid
+    FROM coerced c JOIN field_rules u ON u.rule_set_id = c.rule_set_id
+    GROUP BY c.run_id, u.field_name)
+SELECT p.run_id, i.field_name, p.input_rows, coalesce(v.valid_rows, 0) AS valid_rows,
+       p.input_rows - coalesce(v.valid_rows, 0) AS dropped_rows, i.invalid
+FROM per_run p JOIN invalid i ON i.run_id = p.run_id LEFT JOIN valid_per_run v ON v.run_id = p.run_id"""
+
+QUERIES.update({
+    "unstored_valid_records": UNSTORED_VALID_RECORDS,
+    "stored_duplicate_rows": STORED_DUPLICATE_ROWS,
+    "load_metrics": LOAD_METRICS,
+    "top_created_dates": TOP_CREATED_DATES,
+    "required_field_filter": REQUIRED_FIELD_FILTER,
+    "validation_metrics": VALIDATION_METRICS,
+})
