@@ -360,6 +360,16 @@ QUERIES = {
 
 
 # ---------------------------------------------------------------- validation
+
+def _rec_sql(every_set: bool) -> str:
+    """Records with the rule set to check them with: the run's own, or every
+    usable set for every record."""
+    if every_set:
+        return ("SELECT x.*, s.rule_set_id FROM records x, "
+                "(SELECT DISTINCT rule_set_id FROM field_rules WHERE rule_set_id NOT IN (SELECT rule_set_id FROM fatal)) s")
+    return ("SELECT x.*, c.rule_set_id FROM records x JOIN crawl_runs c ON c.run_id = x.run_id "
+            "WHERE c.rule_set_id NOT IN (SELECT rule_set_id FROM fatal)")
+
 # Rule patterns are tested for validity with the SQL engine's own regex syntax,
 # which agrees with Python's for the patterns a rule set holds in practice
 # (anchors, classes, repetition, alternation, inline case folding).
@@ -429,7 +439,7 @@ def _checked(f: str, a: str) -> str:
             f" WHEN regexp_matches(({text}), '^(?:' || {a}.pattern || ')') THEN ({value}) END")
 
 
-def _validated_cte() -> str:
+def _validated_cte(every_set: bool = False) -> str:
     joins = "\n".join(
         f"    LEFT JOIN field_rules q{i} ON q{i}.rule_set_id = r.rule_set_id AND q{i}.field_name = '{f}'"
         for i, f in enumerate(_FIELDS))
@@ -442,9 +452,7 @@ def _validated_cte() -> str:
 fatal AS (
     SELECT DISTINCT rule_set_id FROM field_rules
     WHERE pattern IS NOT NULL AND try(regexp_matches('', pattern)) IS NULL),
-rec AS (
-    SELECT x.*, c.rule_set_id FROM records x JOIN crawl_runs c ON c.run_id = x.run_id
-    WHERE c.rule_set_id NOT IN (SELECT rule_set_id FROM fatal)),
+rec AS ({_rec_sql(every_set)}),
 coerced AS (
     SELECT r.row_id, r.run_id, r.entity_id, r.page_num, r.row_num, r.rule_set_id,
 {cols},
@@ -542,3 +550,23 @@ QUERIES.update({
     "required_field_filter": REQUIRED_FIELD_FILTER,
     "validation_metrics": VALIDATION_METRICS,
 })
+
+RULE_SET_COMPARISON = f"""WITH {_VALUED},{_validated_cte(every_set=True).replace(
+    "SELECT row_id, run_id, entity_id, page_num, row_num, v_created_at", "SELECT rule_set_id, row_id, run_id, entity_id, page_num, row_num, v_created_at")},
+inputs AS (SELECT entity_id, count(*) AS input_rows FROM records GROUP BY entity_id),
+kept AS (SELECT rule_set_id, entity_id, count(*) AS valid_rows FROM validated GROUP BY rule_set_id, entity_id),
+sets AS (SELECT DISTINCT rule_set_id FROM field_rules WHERE rule_set_id NOT IN (SELECT rule_set_id FROM fatal))
+SELECT s.rule_set_id, i.entity_id, i.input_rows, coalesce(k.valid_rows, 0) AS valid_rows,
+       i.input_rows - coalesce(k.valid_rows, 0) AS dropped_rows
+FROM sets s CROSS JOIN inputs i LEFT JOIN kept k ON k.rule_set_id = s.rule_set_id AND k.entity_id = i.entity_id"""
+
+REGEX_RULE_CHECK = f"""WITH {_VALUED}
+SELECT q.rule_id, x.row_id, x.title IS NULL OR regexp_matches(x.title, '^(?:' || q.pattern || ')') AS matched
+FROM records x, (SELECT rule_id, pattern FROM field_rules
+                 WHERE field_name = 'title' AND pattern IS NOT NULL
+                   AND try(regexp_matches('', pattern)) IS NOT NULL) q"""
+
+QUERIES.update({
+    "rule_set_comparison": RULE_SET_COMPARISON,
+    "regex_rule_check": REGEX_RULE_CHECK,
+})
