@@ -570,3 +570,39 @@ QUERIES.update({
     "rule_set_comparison": RULE_SET_COMPARISON,
     "regex_rule_check": REGEX_RULE_CHECK,
 })
+
+STREAM_VALIDATION_METRICS = f"""WITH {_VALUED},{_validated_cte()},
+raw AS (
+    SELECT r.run_id, count(*) AS raw_rows,
+           count(*) FILTER (WHERE r.seen_at > c.started_at + INTERVAL 1 DAY) AS late_rows
+    FROM rows_once r JOIN crawl_runs c ON c.run_id = r.run_id
+    WHERE c.rule_set_id IN (SELECT rule_set_id FROM field_rules)
+      AND c.rule_set_id NOT IN (SELECT rule_set_id FROM fatal)
+    GROUP BY r.run_id),
+inp AS (SELECT run_id, count(*) AS n FROM coerced GROUP BY run_id),
+val AS (SELECT run_id, count(*) AS n FROM validated GROUP BY run_id)
+SELECT raw.run_id, raw.raw_rows, coalesce(inp.n, 0) AS input_rows, coalesce(val.n, 0) AS valid_rows,
+       coalesce(inp.n, 0) - coalesce(val.n, 0) AS dropped_rows, raw.late_rows
+FROM raw LEFT JOIN inp ON inp.run_id = raw.run_id LEFT JOIN val ON val.run_id = raw.run_id"""
+
+_LENIENT = ("coalesce(" + _parse_full(_single_spaced("x.created_at")) + ", "
+            + _parse_day(f"regexp_extract(x.created_at, '^{_WS}*({_NOT_WS}+)', 1)") + ")")
+
+STREAM_FRESHNESS_ALERTS = f"""WITH {_VALUED},
+dated AS (
+    SELECT x.row_id, x.run_id, x.entity_id, o.seen_at, {_LENIENT} AS listed_date
+    FROM records x JOIN rows_once o ON o.row_id = x.row_id),
+marks AS (
+    SELECT a.entity_id, max(g.created_at) AS mark
+    FROM agencies a LEFT JOIN regulations g ON g.entity = a.entity_name GROUP BY a.entity_id),
+fresh AS (
+    SELECT d.* FROM dated d LEFT JOIN marks m ON m.entity_id = d.entity_id
+    WHERE d.listed_date IS NOT NULL AND (m.mark IS NULL OR d.listed_date > m.mark))
+SELECT run_id, entity_id, row_id, seen_at, listed_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY seen_at, row_id) AS rn FROM fresh)
+WHERE rn = 1"""
+
+QUERIES.update({
+    "stream_validation_metrics": STREAM_VALIDATION_METRICS,
+    "stream_freshness_alerts": STREAM_FRESHNESS_ALERTS,
+})
