@@ -493,6 +493,8 @@ ranked AS (
 
 
 def _with_load(select: str) -> str:
+    if select.lstrip().startswith("previews AS"):
+        return f"WITH {_VALUED},{_validated_cte()},{_LOAD_CTES},\n{select}"
     return f"WITH {_VALUED},{_validated_cte()},{_LOAD_CTES}\n{select}"
 
 
@@ -606,3 +608,36 @@ QUERIES.update({
     "stream_validation_metrics": STREAM_VALIDATION_METRICS,
     "stream_freshness_alerts": STREAM_FRESHNESS_ALERTS,
 })
+
+LOAD_ROW_FEED = _with_load("""
+SELECT (SELECT coalesce(max(id), 0) FROM regulations)
+         + row_number() OVER (ORDER BY started_at, run_id, page_num, row_num, row_id) AS id,
+       row_id, run_id, created_at, update_at, is_active, k_title AS title, gtype, entity, external_link, rtype_id,
+       summary, classification_id
+FROM ranked WHERE rn = 1 AND NOT is_stored""")
+
+RERUN_IDEMPOTENCE_CHECK = _with_load("""
+SELECT entity_id, count(*) FILTER (WHERE rn = 1 AND NOT is_stored) AS first_inserted, CAST(0 AS BIGINT) AS second_inserted,
+       CAST(0 AS BIGINT) AS new_parents_without_child
+FROM ranked GROUP BY entity_id""")
+
+INSERT_PREVIEWS = _with_load(f"""
+, previews AS (
+    SELECT a.entity_id, 'duplicate' AS kind, a.row_id, left(a.title, 50) AS title, a.created_at,
+           CAST(NULL AS VARCHAR) AS external_link, CAST(NULL AS VARCHAR) AS summary,
+           row_number() OVER (PARTITION BY a.entity_id ORDER BY a.started_at, a.run_id, a.page_num, a.row_num,
+                              a.row_id) AS seq
+    FROM keyed a JOIN stored b ON {_NULL_SAFE}
+    UNION ALL
+    SELECT entity_id, 'new', row_id, left(k_title, 60), created_at, left(external_link, 50),
+           coalesce(left(summary, 80), '[Sin resumen]'),
+           row_number() OVER (PARTITION BY entity_id ORDER BY started_at, run_id, page_num, row_num, row_id)
+    FROM ranked WHERE rn = 1 AND NOT is_stored)
+SELECT entity_id, kind, CAST(seq AS INTEGER) AS seq, row_id, title, created_at, external_link, summary
+FROM previews WHERE (kind = 'duplicate' AND seq <= 3) OR (kind = 'new' AND seq <= 10)""".replace("\n, previews", "previews", 1))
+
+QUERIES.update({
+    "load_row_feed": LOAD_ROW_FEED,
+    "rerun_idempotence_check": RERUN_IDEMPOTENCE_CHECK,
+    "insert_previews": INSERT_PREVIEWS,
+})
