@@ -641,3 +641,23 @@ QUERIES.update({
     "rerun_idempotence_check": RERUN_IDEMPOTENCE_CHECK,
     "insert_previews": INSERT_PREVIEWS,
 })
+
+RULE_SET_CHECK = f"""
+SELECT rule_id, rule_set_id, field_name, problem, problem = 'bad_pattern' AS fatal FROM (
+    SELECT rule_id, rule_set_id, field_name, 'bad_pattern' AS problem FROM field_rules
+    WHERE pattern IS NOT NULL AND try(regexp_matches('', pattern)) IS NULL
+    UNION ALL SELECT rule_id, rule_set_id, field_name, 'unknown_type' FROM field_rules
+    WHERE rule_type IS NOT NULL AND rule_type NOT IN ('string', 'integer', 'boolean', 'date', 'url')
+    UNION ALL SELECT rule_id, rule_set_id, field_name, 'no_type' FROM field_rules WHERE rule_type IS NULL
+    UNION ALL SELECT rule_id, rule_set_id, field_name, 'unknown_field' FROM field_rules
+    WHERE field_name NOT IN ({", ".join(f"'{f}'" for f in _FIELDS)}))"""
+
+# Over tables that already exist: nothing is created and the rows are counted.
+CREATE_STORE_TABLES = """
+SELECT 'regulations' AS table_name, false AS created, count(*) AS rows FROM regulations
+UNION ALL SELECT 'regulations_component', false, count(*) FROM regulations_component"""
+
+QUERIES.update({
+    "rule_set_check": RULE_SET_CHECK,
+    "create_store_tables": CREATE_STORE_TABLES,
+})
