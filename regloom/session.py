@@ -8,7 +8,6 @@ cluster always uses its shared storage.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,11 +61,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/regloom-work/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unique path under the checkpoint root for one job run; its writers create it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/regloom-work/{label}-{uuid.uuid4().hex[:12]}"
