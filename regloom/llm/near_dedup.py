@@ -188,8 +188,9 @@ def near_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     signed = stage.keep("signatures", _signatures(documents, doc_id, text, rarity))
     texts = signed.groupBy("content").agg(F.min("id").alias("first"))
     own = signed.join(texts, "content").select("id", "first", "signature", "bands")
-    distinct = own.where("id = first AND exists(signature, x -> x <> 0)").select("id", "signature", "bands")
-    pairs = stage.keep("pairs", candidate_pairs(distinct.dropDuplicates(["id"]), agree=0.4))
+    distinct = stage.keep("distinct", own.where("id = first AND exists(signature, x -> x <> 0)").select(
+        "id", "signature", "bands").dropDuplicates(["id"]))
+    pairs = stage.keep("pairs", candidate_pairs(distinct, 0.4, stage))
     links = stage.keep("similar", _similar(pairs, documents, doc_id, text, rarity, threshold(similarity), stage))
     groups = components(links, stage)
     degree = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("links"))
