@@ -16,7 +16,7 @@ from regloom.llm.stage import Stage
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labelled ones among them, does not reject."""
-    model = toxicity.fit_toxicity(jobs.labelled(docs, jobs.table(spark, folder, "labels"), "toxic"))
+    model = toxicity.fit_toxicity(docs, jobs.training_labels(spark, folder))
     scored = toxicity.with_toxicity(docs, model, score="_toxicity")
     return scored.where(F.col("_toxicity") < toxicity.THRESHOLD).drop("_toxicity")
 
@@ -35,7 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document at least once, those of small languages as often as their rate asks for."""
-    copies = mixing.mix(docs, mixing.fit_domains(docs)).where("copies > 1").select("doc_id", "copies")
+    copies = mixing.mix(docs, mixing.fit_domains(docs, docs)).where("copies > 1").select("doc_id", "copies")
     more = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(2), "copies")))
     return docs.unionByName(more.select(docs.columns))
 

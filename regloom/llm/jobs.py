@@ -31,15 +31,14 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
 
 
-def labelled(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    known = labels.where(F.col(label).isNotNull() & ~held_out()).select("doc_id", label).distinct()
-    return documents.select("doc_id", "text").join(known, "doc_id").select("text", label)
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return table(spark, folder, "labels").where(~held_out())
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, and whether it counts as toxic."""
     documents = table(spark, folder, "documents")
-    model = toxicity.fit_toxicity(labelled(documents, table(spark, folder, "labels"), "toxic"))
+    model = toxicity.fit_toxicity(documents, training_labels(spark, folder))
     return toxicity.with_toxicity(documents.select("doc_id", "text"), model, score="score").select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
 
@@ -47,7 +46,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being good text, and whether it counts as good."""
     documents = table(spark, folder, "documents")
-    model = quality.fit_quality(labelled(documents, table(spark, folder, "labels"), "quality"))
+    model = quality.fit_quality(documents, training_labels(spark, folder))
     return quality.with_quality(documents.select("doc_id", "text"), model, score="score").select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
 
@@ -91,4 +90,4 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def mix_languages(spark: SparkSession, folder: str) -> DataFrame:
     """How often to repeat each document so that small languages weigh more."""
     documents = table(spark, folder, "documents")
-    return mixing.mix(documents, mixing.fit_domains(documents))
+    return mixing.mix(documents, mixing.fit_domains(documents, documents))

@@ -3,6 +3,7 @@ and the choice of a decision threshold."""
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -10,23 +11,38 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MOST_CLASSES = 64
 
-def labelled_sample(texts: DataFrame, text: str, label: str, rows: int, longest: int) -> list[tuple[bytes, int]]:
-    """At most `rows` labelled texts of each class, chosen by a hash of the text.
 
-    Only distinct, non-empty texts of at most `longest` characters take part, so
-    the sample stays under 2 x rows x longest characters. Rows without a label
-    are ignored. The order is fixed by the data.
+def labelled_sample(documents: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str, rows: int,
+                    longest: int) -> list[tuple[bytes, object]]:
+    """About `rows` (text, label) pairs of each class, drawn by a hash of the id.
+
+    The draw is made among the labels, which are small, and only the drawn ids, a number
+    that does not grow with the input, are sent to the documents. Rows without a label,
+    repeated texts and texts that are empty or longer than `longest` characters are left
+    out, so the sample stays under 1.3 x rows x longest characters for each class. The
+    order is fixed by the data. Raises ValueError for more than MOST_CLASSES classes.
     """
-    known = texts.where(F.col(label).isin(0, 1) & F.length(text).between(1, longest)).select(
-        F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    picked = []
-    for value in (0, 1):
-        own = known.where(F.col("label") == value).withColumn("order", F.xxhash64("text"))
-        found = own.orderBy("order", "text").limit(rows).collect()
-        picked += [(row.order, row.text.encode(), value) for row in found]
-    picked.sort()
-    return list({data: (data, value) for _, data, value in picked}.values())
+    known = labels.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("id"), F.col(label).alias("label"))
+    counts = known.groupBy("label").count().limit(MOST_CLASSES + 1).collect()
+    if len(counts) > MOST_CLASSES:
+        raise ValueError(f"more than {MOST_CLASSES} classes")
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    share = F.lit(0.0)
+    for row in counts:
+        share = F.when(F.col("label") == row.label, F.lit(1.3 * rows / row["count"])).otherwise(share)
+    drawn = known.where(draw < share).distinct()
+    found = documents.where(F.length(text).between(1, longest)).select(
+        F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(drawn), "id").collect()
+    pairs = {row.text.encode(): row.label for row in sorted(found, key=lambda r: (r.id, r.text))}
+    return sorted(pairs.items(), key=lambda pair: zlib.crc32(pair[0]))
+
+
+def split_rows(rows: list[tuple[bytes, int]]) -> tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]]:
+    """Rows to learn from, and a third, by a hash of the text, to calibrate on."""
+    check = [row for row in rows if zlib.crc32(row[0]) % 3 == 0]
+    return [row for row in rows if zlib.crc32(row[0]) % 3], check
 
 
 def batches(texts: list[bytes], limit: int = 4_000_000) -> Iterator[tuple[int, int]]:

@@ -16,12 +16,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regloom.llm.learn import batches
+from regloom.llm.learn import batches, labelled_sample
 from regloom.llm.stage import Stage
 
 CHUNK = 256          # bytes that are judged together
 BITS = 16            # buckets of three-byte runs
-MOST_DOMAINS = 64
 STEPS, CLOSE = 15, 1e-4
 
 
@@ -54,22 +53,17 @@ def _runs(data: bytes) -> np.ndarray:
     return (code >> np.uint32(32 - BITS)).astype(np.int64)
 
 
-def fit_domains(labelled: DataFrame, text: str = "text", domain: str = "lang", rows: int = 500,
-                longest: int = 20_000) -> DomainModel:
-    """Trains on at most `rows` texts of each domain, of at most `longest` characters.
+def fit_domains(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                domain: str = "lang", rows: int = 500, longest: int = 20_000) -> DomainModel:
+    """Trains on about `rows` texts of each domain, of at most `longest` characters.
 
-    Rows without a domain are ignored. Raises ValueError for more than MOST_DOMAINS domains or none.
+    `labels` has ids and their domains. Raises ValueError where no text has one.
     """
-    known = labelled.where(F.col(domain).isNotNull() & F.length(text).between(3, longest)).select(
-        F.col(text).alias("text"), F.col(domain).cast("string").alias("domain"))
-    domains = sorted(r.domain for r in known.select("domain").distinct().limit(MOST_DOMAINS + 1).collect())
-    if not 0 < len(domains) <= MOST_DOMAINS:
-        raise ValueError(f"between 1 and {MOST_DOMAINS} domains are needed")
-    sample = []
-    for name in domains:
-        found = known.where(F.col("domain") == name).orderBy(F.xxhash64("text"), "text").limit(rows).collect()
-        sample += [(r.text.encode(), name) for r in found]
-    return DomainModel(domains, sample)
+    sample = labelled_sample(documents, labels, doc_id, text, domain, rows, longest)
+    sample = [(data, name) for data, name in sample if len(data) >= 3]
+    if not sample:
+        raise ValueError("no text has a domain")
+    return DomainModel(sorted({name for _, name in sample}), sample)
 
 
 def with_shares(documents: DataFrame, model: DomainModel, text: str = "text") -> DataFrame:

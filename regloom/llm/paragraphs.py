@@ -2,7 +2,7 @@
 
 A paragraph is a line of text with at least SHORTEST words. Each gives BANDS MinHash
 values of its five-word shingles, and each value alone is a band: two paragraphs that
-share 40 % of their shingles meet in one of them with probability 0.998, so a passage
+share 40 % of their shingles meet in one of them with probability 0.98, so a passage
 is found even where other text surrounds it. Colliding paragraphs are compared on
 their whole shingle sets. They are linked if their Jaccard similarity is high or if
 they share as many shingles as a long passage has, and linked paragraphs form groups.
@@ -22,7 +22,7 @@ from regloom.llm.links import components
 from regloom.llm.shingles import WORDS, mix, shingles
 from regloom.llm.stage import Stage
 
-BANDS = 12
+BANDS = 8
 SHORTEST = 20      # words of a paragraph that counts
 SIMILARITY = 0.8
 PASSAGE = 45       # words in common that link two paragraphs whatever surrounds them
@@ -31,13 +31,13 @@ PASSAGE = 45       # words in common that link two paragraphs whatever surrounds
 def minhashes(texts: list[bytes], bands: int = BANDS) -> tuple[np.ndarray, np.ndarray]:
     """The least value of each band's hash over a text's shingles, and the text's words (from WORDS up)."""
     found, counts = shingles(texts)
-    out = np.zeros((len(texts), bands), np.int64)
+    out = np.zeros((len(texts), bands), np.int32)
     full = np.flatnonzero(counts)
     if len(full):
         first = (np.cumsum(counts) - counts)[full]
         for k in range(bands):
             least = np.minimum.reduceat(found * np.uint64(2 * k + 0x9E3779B97F4A7C15) ^ (found >> np.uint64(29)), first)
-            out[full, k] = mix(least + np.uint64(k)).view(np.int64)
+            out[full, k] = (mix(least + np.uint64(k)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
     return out, np.where(counts > 0, counts + WORDS - 1, 0)
 
 
@@ -59,7 +59,7 @@ def _hashed(lines: DataFrame) -> DataFrame:
 
     # A shorter line than this can't have SHORTEST words.
     return lines.where(F.length("text") >= 2 * SHORTEST - 1).withColumn("content", _content("text")).mapInPandas(
-        hashed, "doc_id long, paragraph int, content long, words int, bands array<long>")
+        hashed, "doc_id long, paragraph int, content long, words int, bands array<int>")
 
 
 def _content(text: str) -> Column:

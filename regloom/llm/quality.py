@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regloom.llm.learn import Logistic, batches, labelled_sample, sigmoid
+from regloom.llm.learn import Logistic, batches, labelled_sample, sigmoid, split_rows
 
 HALF = 256           # bytes a chunk shares with the next; a chunk is two halves
 WIDTH, STRIDE = 8, 2  # bytes that a filter sees, and bytes between its positions
@@ -50,7 +50,7 @@ class ByteNetwork:
 
         Needs texts of both classes and raises ValueError otherwise.
         """
-        learn, check = [r for i, r in enumerate(rows) if i % 3], rows[::3]
+        learn, check = split_rows(rows)
         if len({y for _, y in learn}) < 2 or len({y for _, y in check}) < 2:
             raise ValueError("too few labelled texts of one class")
         rng = np.random.default_rng(7)
@@ -128,10 +128,10 @@ class ByteNetwork:
         return out
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality", rows: int = 4000,
-                longest: int = 20_000) -> ByteNetwork:
-    """Trains on at most `rows` texts of each class, of at most `longest` characters."""
-    return ByteNetwork.fit(labelled_sample(labelled, text, label, rows, longest))
+def fit_quality(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality",
+                rows: int = 3000, longest: int = 20_000) -> ByteNetwork:
+    """Trains on about `rows` labelled texts of each class, of at most `longest` characters."""
+    return ByteNetwork.fit(labelled_sample(documents, labels, doc_id, text, label, rows, longest))
 
 
 def with_quality(documents: DataFrame, model: ByteNetwork, text: str = "text", score: str = "quality") -> DataFrame:

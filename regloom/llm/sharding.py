@@ -4,7 +4,8 @@ Documents that share a link key (equal texts, one site, one cluster) should lie
 one shard, while all shards hold nearly the same number of bytes. Every document
 starts in a shard drawn from its id. In each round the members of a link vote with
 their bytes, and those elsewhere move towards the shard that leads, as far as its
-quota allows. Then full shards hand on what is over an equal share, unlinked
+quota allows. A link of more than half a shard stays spread over all of them. Then full
+shards hand on what is over an equal share, members of such links and unlinked
 documents first, so few links are cut for the sake of balance.
 """
 
@@ -34,7 +35,7 @@ def propagate(nodes: DataFrame, shards: int, stage: Stage, rounds: int = ROUNDS)
         votes = nodes.groupBy("link", "shard").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
         led = votes.groupBy("link").agg(
             F.max_by("shard", F.struct("size", _chance("link", "shard"))).alias("target"),
-            F.sum("n").alias("members"), F.sum("size").alias("bytes")).where("members > 1")
+            F.sum("n").alias("members"), F.sum("size").alias("bytes")).where((F.col("members") > 1) & (F.col("bytes") <= limit / 2))
         wishes = votes.join(led, "link").where("shard <> target")
         moving = {(r.shard, r.target): r.size for r in
                   wishes.groupBy("shard", "target").agg(F.sum("size").alias("size")).collect()}
@@ -55,8 +56,10 @@ def propagate(nodes: DataFrame, shards: int, stage: Stage, rounds: int = ROUNDS)
 
 
 def even_out(nodes: DataFrame, shards: int, stage: Stage) -> DataFrame:
-    """Moves what is over an equal share to shards below it, documents without links first."""
-    members = nodes.groupBy("link").agg(F.count("*").alias("members")).where("members > 1")
+    """Moves what is over an equal share to shards below it, documents that no link holds first."""
+    whole = (nodes.agg(F.sum("size")).first()[0] or 0) / shards
+    members = nodes.groupBy("link").agg(F.count("*").alias("members"), F.sum("size").alias("bytes")).where(
+        (F.col("members") > 1) & (F.col("bytes") <= whole / 2)).drop("bytes")
     marked = nodes.join(members, "link", "left").withColumn("single", F.col("members").isNull().cast("int")).drop("members")
     placed = stage.keep("marked", with_running(marked, ["shard", "single"], "id", F.col("size"), before="bytes_before"))
     sizes = {(r.shard, r.single): r.size for r in
@@ -88,7 +91,7 @@ def shard_documents(documents: DataFrame, shards: int, doc_id: str = "doc_id", t
     `link` defaults to a hash of the text, which keeps equal texts together. size is the
     text's bytes in UTF-8 plus 1; a NULL text has none and counts as empty. slot numbers a
     shard's documents from 0. Shards differ by about the size of one document. A link
-    larger than a shard is split.
+    larger than half a shard is spread over all.
     """
     stage = Stage(documents.sparkSession, "sharding")
     body = F.coalesce(F.col(text), F.lit(""))

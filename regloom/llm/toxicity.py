@@ -27,7 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regloom.llm.learn import Logistic, batches, labelled_sample
+from regloom.llm.learn import Logistic, batches, labelled_sample, split_rows
 
 WINDOW, STEP = 64, 32
 DICTIONARY_BYTES = 16_384
@@ -96,7 +96,7 @@ class ToxicityModel:
 
         Needs at least a few texts of either class and raises ValueError otherwise.
         """
-        learn, check = [r for i, r in enumerate(rows) if i % 3], rows[::3]
+        learn, check = split_rows(rows)
         toxic, ordinary = [t for t, y in learn if y], [t for t, y in learn if not y]
         if min(len(toxic), len(ordinary)) < 3 or len({y for _, y in check}) < 2:
             raise ValueError("too few labelled texts of one class")
@@ -149,10 +149,10 @@ class ToxicityModel:
         return out
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", rows: int = 4000,
-                 longest: int = 20_000) -> ToxicityModel:
-    """Trains on at most `rows` texts of each class, of at most `longest` characters."""
-    return ToxicityModel.fit(labelled_sample(labelled, text, label, rows, longest))
+def fit_toxicity(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
+                 rows: int = 3000, longest: int = 20_000) -> ToxicityModel:
+    """Trains on about `rows` labelled texts of each class, of at most `longest` characters."""
+    return ToxicityModel.fit(labelled_sample(documents, labels, doc_id, text, label, rows, longest))
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text",
