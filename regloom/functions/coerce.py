@@ -6,6 +6,8 @@ rule. NULL input stays NULL and is always valid.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,9 +47,24 @@ def coerce_url(text: Column) -> Column:
     return F.when(s.rlike(URL_RE), s)
 
 
+def java_pattern(pattern: str) -> str:
+    """A Python pattern in Java's notation: named groups become numbered names
+    (Java allows no underscores in them), and ``\\Z`` the very end of the text."""
+    names: dict[str, str] = {}
+
+    def translated(found: re.Match) -> str:
+        escaped, opened, referred = found.groups()
+        if escaped:
+            return r"\z" if escaped == r"\Z" else escaped
+        name = names.setdefault(opened or referred, f"g{len(names) + 1}")
+        return f"(?<{name}>" if opened else rf"\k<{name}>"
+
+    return re.sub(r"(\\.)|\(\?P<(\w+)>|\(\?P=(\w+)\)", translated, pattern, flags=re.DOTALL)
+
+
 def anchored_pattern(pattern: str) -> str:
     """A rule pattern as a Java regex that must match at the start of text."""
-    return f"{PY_FLAGS}^(?:{pattern})"
+    return f"{PY_FLAGS}^(?:{java_pattern(pattern)})"
 
 
 def matches_at_start(text: Column, pattern: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from regloom.functions.text import NOT_WS, WS, strip_ws
 
 DATE_RE = r"^\d{4}-\d{1,2}-\d{1,2}$"
-ISO_OFFSET_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?$"
+ISO_OFFSET_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def normalise_date_text(date_attr: Column, date_span: Column, date_cell: Column) -> Column:

@@ -41,12 +41,14 @@ def clean_text(c: Column) -> Column:
 def sentence_case(c: Column) -> Column:
     """First character upper case, every other character lower case.
 
-    A first character whose upper case is not a single character is kept.
+    A first character whose upper case is not a single character is kept. Each
+    character is lowered by itself: a dotted capital I gives one character, and
+    a final sigma is not treated apart.
     """
     first = F.substring(c, 1, 1)
     upper_first = F.upper(first)
     first_out = F.when(F.length(upper_first) == 1, upper_first).otherwise(first)
-    return F.concat(first_out, F.lower(F.substring(c, 2, 2147483647)))
+    return F.concat(first_out, F.lower(F.translate(F.substring(c, 2, 2147483647), "İΣ", "iσ")))
 
 
 def absolute_link(href: Column, origin: Column) -> Column:

@@ -74,12 +74,10 @@ def classify_batch(batch: DataFrame, regulations: DataFrame, order: list[str] =
 def near_keys(regulations: DataFrame, keyed: DataFrame) -> DataFrame:
     """The stored parents whose key is among ``keyed``'s keys.
 
-    The batch's keys are broadcast into a semi join, so the store is filtered
-    where it is read and never shuffled; callers broadcast only a key set
-    whose size they have counted.
+    With a small batch the planner broadcasts the keys, and the store is
+    filtered where it is read.
     """
-    keys = F.broadcast(keyed.select(*KEY))
-    return null_safe_join(with_key(regulations), keys, KEY, "left_semi").drop(*KEY)
+    return null_safe_join(with_key(regulations), keyed.select(*KEY), KEY, "left_semi").drop(*KEY)
 
 
 def new_rows(batch: DataFrame, regulations: DataFrame, order: list[str] = ORDER) -> DataFrame:

@@ -4,35 +4,21 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-# With ``max_rows`` given, a dimension up to this many rows is broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
 
-
-def join_dimension(df: DataFrame, dim: DataFrame, on, how: str = "left",
-                   max_rows: int | None = None) -> DataFrame:
+def join_dimension(df: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
     """Join a dimension table (agencies, runs, rule sets).
 
-    By default the planner chooses: it broadcasts the side whose estimated
-    size is under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise
-    shuffles, and adaptive execution turns a shuffle join into a broadcast
-    once the real size is known. So a dimension that grows with the data
-    falls back to a shuffle join instead of exhausting executor memory. With
-    ``max_rows``, the dimension is counted and hinted for broadcast when it
-    holds at most that many rows.
+    The planner chooses: it broadcasts the side whose estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles, and
+    adaptive execution turns a shuffle join into a broadcast once the real
+    size is known. So a dimension that grows with the data falls back to a
+    shuffle join instead of exhausting executor memory.
     """
-    if max_rows is not None and dim.limit(max_rows + 1).count() <= max_rows:
-        dim = F.broadcast(dim)
     return df.join(dim, on, how)
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    """Equality over ``cols`` where NULL equals NULL."""
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
     """Join on ``cols`` with NULL equal to NULL; the result keeps the left key
     columns only."""

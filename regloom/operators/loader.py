@@ -3,10 +3,8 @@
 Steps, each a Spark job:
 
 1. Reduce the batch to one staged row per key (first copy, copy count) and
-   classify it against the store: stored or not. A key set small enough to
-   broadcast filters the store where it is read; a larger one is joined by
-   shuffle. With metrics, the classification is staged too, so counts and new
-   rows share one pass.
+   classify it against the store: stored or not. With metrics, the
+   classification is staged too, so counts and new rows share one pass.
 2. Give the new rows ids continuing from the store's largest id, in listing
    order, and stage them with their ids. Both appends read this staged table,
    so appending parents cannot change which rows get children.
@@ -53,28 +51,21 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-# A batch with at most this many distinct keys is broadcast to filter the
-# store where it is read, instead of shuffling the whole store's keys. A key
-# is about 200 bytes, so the broadcast stays near 40 MB at most.
-BROADCAST_KEYS_MAX = 200_000
-
-
 def plan_new_parents(batch: DataFrame, store: Store, staging: str, order: list[str] = inc.ORDER,
-                     with_metrics: bool = True) -> tuple[DataFrame | None, DataFrame, int]:
+                     with_metrics: bool = True, start: int | None = None) -> tuple[DataFrame | None, DataFrame, int]:
     """(classified keys or None, new rows with ids, largest id before them).
 
-    The batch is reduced to one staged row per key. When that key set is
-    small enough (counted), only the stored parents holding one of its keys
-    take part in the comparison, found by a broadcast semi join; otherwise
-    the whole store's keys are aggregated and joined. ``order`` decides which
-    copy of a key is kept; ids always follow listing order (run time, run,
-    page, row).
+    The batch is reduced to one staged row per key, and only the stored parents
+    holding one of its keys take part in the comparison. The key table is
+    written first, so the planner knows its size and broadcasts it only if it
+    is small. ``order`` decides which copy of a key is kept; ids always follow
+    listing order (run time, run, page, row). ``start`` is the store's largest
+    id where the caller knows it already.
     """
     parents = store.parents()
-    start = max_id(parents)
+    start = max_id(parents) if start is None else start
     keyed = stage(inc.first_per_key(inc.with_key(batch), order), f"{staging}/keys")
-    candidates = inc.near_keys(parents, keyed) if keyed.count() <= BROADCAST_KEYS_MAX else parents
-    classified = inc.classify_keyed(keyed, candidates)
+    classified = inc.classify_keyed(keyed, inc.near_keys(parents, keyed))
     if with_metrics:
         classified = stage(classified, f"{staging}/classified")
     fresh = classified.where(~F.col("stored")).withColumn("title", F.col("__k_title")).drop(
@@ -140,81 +131,108 @@ def repair_children(spark: SparkSession, store: Store, component_id: int = 7) ->
     return fresh
 
 
+def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing was written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class LoadLedger:
     """Exactly-once loading of named units (a period of runs, a stream
     micro-batch) into a store.
 
-    A unit is recorded only after both of its appends. Loading a recorded
-    unit again does nothing. Before a new unit is loaded, parents that an
-    interrupted unit appended without children get them, with the child ids
-    that unit would have written; that unit's rows are then found stored and
-    nothing is appended twice.
+    A unit's new parents are written with their ids, and the unit is planned,
+    before anything is appended to the store. A load that stopped at any point
+    is finished from that plan: only ids the store lacks are appended, then the
+    children, then the unit is recorded as done. So a restarted job leaves the
+    same tables, and reports the same rows, as one that never stopped.
     """
 
     def __init__(self, spark: SparkSession, store: Store, root: str):
         self.spark, self.store, self.root = spark, store, root.rstrip("/")
 
     def _read(self, name: str) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(f"{self.root}/{name}")
-            df.schema
-            return df
-        except AnalysisException:
-            return None
-
-    def start_mark(self) -> int:
-        """The store's largest parent id when the first unit started."""
-        start = self._read("start")
-        if start is not None:
-            return int(start.first()[0])
-        mark = max_id(self.store.parents())
-        self.spark.createDataFrame([(mark,)], "max_id long").write.parquet(f"{self.root}/start")
-        return mark
+        return read_written(self.spark, f"{self.root}/{name}")
 
-    def units(self) -> DataFrame | None:
-        return self._read("units")
+    def _of_done_units(self, name: str) -> DataFrame | None:
+        rows, done = self._read(name), self._read("done")
+        if rows is None or done is None:
+            return None
+        return rows.join(done.select("unit", "attempt").distinct(), ["unit", "attempt"], "left_semi")
 
     def loaded_runs(self) -> DataFrame | None:
-        return self._read("runs")
+        """Runs of finished units, those without a valid record included."""
+        return self._of_done_units("runs")
+
+    def inserted(self) -> DataFrame | None:
+        """Every parent inserted by finished units."""
+        rows = self._of_done_units("parents")
+        return None if rows is None else rows.drop("unit", "attempt", "components_id")
 
     def is_done(self, unit: str) -> bool:
-        units = self.units()
-        return units is not None and bool(units.where(F.col("unit") == unit).take(1))
+        done = self._read("done")
+        return done is not None and bool(done.where(F.col("unit") == unit).take(1))
+
+    def _largest_ids(self) -> tuple[int, int]:
+        """The store's largest parent and child ids; only the first unit scans the store for them."""
+        done = self._read("done")
+        if done is None:
+            return max_id(self.store.parents()), max_id(self.store.children())
+        return tuple(done.agg(F.max("top_id"), F.max("top_child")).first())
 
     def finish_interrupted(self) -> None:
-        floor = self.start_mark()
-        units = self.units()
-        if units is not None:
-            top = units.agg(F.max("top_id")).first()[0]
-            floor = max(floor, top or 0)
-        fresh = missing_children(self.store.parents().where(F.col("id") > floor), self.store.children())
-        if fresh.take(1):
-            self.store.append_children(fresh)
+        """Completes a planned unit that was not recorded as done."""
+        planned, done = self._read("planned"), self._read("done")
+        if planned is None:
+            return
+        if done is not None:
+            planned = planned.join(done.select("unit"), "unit", "left_anti")
+        for plan in planned.collect():  # a single writer leaves one at most
+            self._append(plan.unit, plan.attempt, plan.start, plan.child_start, plan.rows, resumed=True)
+
+    def _append(self, unit: str, attempt: str, start: int, child_start: int, rows: int, resumed: bool = False) -> None:
+        if rows:
+            staged = self.spark.read.parquet(f"{self.root}/parents/unit={unit}/attempt={attempt}")
+            children = staged.select(
+                (F.lit(child_start + start + rows + 1) - F.col("id")).cast("bigint").alias("id"),
+                F.col("id").alias("regulations_id"), "components_id")
+            if resumed:
+                staged = staged.join(self.store.parents().where(F.col("id") > start).select("id"), "id", "left_anti")
+                children = children.join(
+                    self.store.children().where(F.col("id") > child_start).select("id"), "id", "left_anti")
+            self.store.append_parents(staged)
+            self.store.append_children(children)
+        self.spark.createDataFrame([(unit, attempt, start + rows, child_start + rows)],
+                                   "unit string, attempt string, top_id long, top_child long").write.mode(
+            "append").parquet(f"{self.root}/done")
 
     def load(self, unit: str, batch: DataFrame, agencies: DataFrame, order: list[str] = inc.ORDER,
-             record_runs: bool = False, checked: bool = False, with_metrics: bool = True) -> LoadResult | None:
-        """Load ``batch`` as ``unit``. ``checked`` says the caller has already
-        confirmed the unit is new and finished any interrupted unit (a loop
-        over units does both once, before its first unit)."""
+             runs: DataFrame | None = None, checked: bool = False) -> int | None:
+        """Loads ``batch`` as ``unit`` and returns the parents inserted; None if the unit is done.
+
+        ``runs`` are recorded with the unit. ``checked`` says the caller has
+        already finished any interrupted unit and knows this one to be new.
+        """
         if not checked:
+            self.finish_interrupted()
             if self.is_done(unit):
                 return None
-            self.finish_interrupted()
-        staging = f"{self.root}/staging/{unit}-{uuid.uuid4().hex[:12]}"
-        result = load_batch(batch, self.store, agencies, staging, order, with_metrics)
-        start = result.start
-        if record_runs:
-            batch.select("run_id").distinct().withColumn("unit", F.lit(unit)).write.mode("append").parquet(
-                f"{self.root}/runs")
-        self.spark.createDataFrame([(unit, f"{staging}/parents", start + result.count)],
-                                   "unit string, parents string, top_id long").write.mode("append").parquet(
-            f"{self.root}/units")
-        return result
-
-    def inserted(self) -> DataFrame | None:
-        """Every parent inserted by recorded units."""
-        units = self.units()
-        if units is None:
-            return None
-        paths = [r[0] for r in units.select("parents").collect()]
-        return self.spark.read.parquet(*paths)
+        attempt = f"a{uuid.uuid4().hex[:12]}"
+        start, child_start = self._largest_ids()
+        _, with_ids, _ = plan_new_parents(batch, self.store, f"{self.root}/staging/{unit}-{attempt}", order,
+                                          with_metrics=False, start=start)
+        components = agencies.select("entity_id", F.col("component_id").cast("int").alias("components_id"))
+        staged = stage(join_dimension(with_ids, components, "entity_id", "left"),
+                       f"{self.root}/parents/unit={unit}/attempt={attempt}")
+        if runs is not None:
+            runs.select("run_id").distinct().write.parquet(f"{self.root}/runs/unit={unit}/attempt={attempt}")
+        rows = staged.count()
+        self.spark.createDataFrame([(unit, attempt, start, child_start, rows)],
+                                   "unit string, attempt string, start long, child_start long, rows long").write.mode(
+            "append").parquet(f"{self.root}/planned")
+        self._append(unit, attempt, start, child_start, rows)
+        return rows

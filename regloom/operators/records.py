@@ -28,16 +28,21 @@ RECORD_COLUMNS = [
 ]
 
 
-def distinct_rows(listing_rows: DataFrame) -> DataFrame:
-    """One row per ``row_id``: rows delivered twice are verbatim copies, so
-    whole-row ``distinct`` removes them.
-
-    Whole-row distinct runs as a hash aggregate keyed on the row (no
-    aggregation buffers), with map-side combine: a row delivered many times
-    costs one shuffled row per map partition. Keeping one arbitrary row per
-    ``row_id`` would need a sort-based aggregate over every column instead.
+def distinct_rows(listing_rows: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``row_id``, with ``columns`` or all: rows delivered twice
+    are verbatim copies, so ``distinct`` removes them.
+
+    Only the named columns are read and shuffled. ``distinct`` has no
+    aggregation buffers and combines before the shuffle: a row delivered many
+    times costs one shuffled row per map partition.
     """
-    return listing_rows.distinct()
+    return (listing_rows.select("row_id", *columns) if columns else listing_rows).distinct()
+
+
+def without_summary(listing_rows: DataFrame) -> DataFrame:
+    """Distinct rows for questions that the summary, the longest text, has no part in."""
+    kept = [c for c in listing_rows.columns if c not in ("row_id", "summary_raw")]
+    return distinct_rows(listing_rows, *kept).withColumn("summary_raw", F.lit(None).cast("string"))
 
 
 def skip_reason(title_raw: Column, title: Column, href: Column, created_at: Column) -> Column:

@@ -19,8 +19,6 @@ from regloom.operators.loader import LoadResult, load_batch, stage
 from regloom.sources import fetch, html
 from regloom.sources.store import Store
 
-MAX_PAGES = 25
-
 
 @dataclass
 class CrawlResult:
@@ -32,20 +30,19 @@ class CrawlResult:
 
 def crawl_validate_load(spark: SparkSession, runs: DataFrame, agencies: DataFrame, field_rules: DataFrame,
                         store: Store, work: str, transport: fetch.Transport | None = None,
-                        connections: int = 8, max_pages: int = MAX_PAGES) -> CrawlResult:
-    """Crawl ``runs`` (num_pages capped to 1..``max_pages``) and load them.
+                        connections: int = 8) -> CrawlResult:
+    """Crawl every page that ``runs`` ask for, the first one at least, and load them.
 
     Page ids are assigned from the manifest order (run, page). Runs with a
     fatal rule set are reported and load nothing; an empty batch skips the
     write.
     """
     book = val.RuleBook.from_table(field_rules)
-    capped = runs.withColumn("num_pages", F.least(F.greatest(F.col("num_pages"), F.lit(1)), F.lit(max_pages)))
-    manifest = fetch.page_manifest(capped, agencies)
+    manifest = fetch.page_manifest(runs, agencies)
     fetched = fetch.fetch_pages(manifest, connections=connections, transport=transport)
     with_ids = fetched.withColumn("page_id", F.xxhash64("run_id", "page_num"))
     pages = stage(with_ids, f"{work}/listing_pages")
-    raw = html.pages_to_raw_rows(pages)
+    raw = html.pages_to_raw_rows(pages.where(F.col("error").isNull()))  # an error page may hold a table too
     records = stage(rec.records_from_raw(raw, agencies, runs, ["page_id"]), f"{work}/records")
     valid = val.validate(records, book).withColumns({"source": F.lit("html"), "source_id": F.col("page_id")})
     rejected = val.rejected_runs(runs, book)

@@ -28,14 +28,14 @@ def feed_records(t: Tables) -> DataFrame:
 
 def clean_quotes_text(spark: SparkSession, folder: str) -> DataFrame:
     """Raw title and summary with quote marks removed and white space collapsed."""
-    rows = rec.distinct_rows(Tables(spark, folder).listing_rows)
+    rows = rec.distinct_rows(Tables(spark, folder).listing_rows, "title_raw", "summary_raw")
     return rows.select("row_id", text.clean_text(F.col("title_raw")).alias("title_clean"),
                        text.clean_text(F.col("summary_raw")).alias("summary_clean"))
 
 
 def sentence_case_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw summary cleaned and sentence-cased."""
-    rows = rec.distinct_rows(Tables(spark, folder).listing_rows)
+    rows = rec.distinct_rows(Tables(spark, folder).listing_rows, "summary_raw")
     summary = F.when(F.col("summary_raw").isNotNull(), text.sentence_case(text.clean_text(F.col("summary_raw"))))
     return rows.select("row_id", summary.alias("summary"))
 
@@ -43,7 +43,7 @@ def sentence_case_summary(spark: SparkSession, folder: str) -> DataFrame:
 def absolute_link(spark: SparkSession, folder: str) -> DataFrame:
     """Raw links made absolute with the agency's origin."""
     t = Tables(spark, folder)
-    rows = rec.distinct_rows(t.listing_rows).where(F.col("href").isNotNull() & (F.col("href") != ""))
+    rows = rec.distinct_rows(t.listing_rows, "entity_id", "href").where(F.col("href").isNotNull() & (F.col("href") != ""))
     rows = join_dimension(rows.select("row_id", "entity_id", "href"), t.agencies.select("entity_id", "origin"),
                           "entity_id", "left")
     return rows.select("row_id", text.absolute_link(F.col("href"), F.col("origin")).alias("link"))
@@ -51,14 +51,14 @@ def absolute_link(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalise_date_text(spark: SparkSession, folder: str) -> DataFrame:
     """The listing's date text from the raw date cells, and whether it is present."""
-    rows = rec.distinct_rows(Tables(spark, folder).listing_rows)
+    rows = rec.distinct_rows(Tables(spark, folder).listing_rows, "date_attr", "date_span", "date_cell")
     d = dates.normalise_date_text(F.col("date_attr"), F.col("date_span"), F.col("date_cell"))
     return rows.select("row_id", d.alias("date_text")).withColumn("present", ~text.is_blank(F.col("date_text")))
 
 
 def strip_time_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Span content timestamps read as wall clock, with the offset split off."""
-    rows = rec.distinct_rows(Tables(spark, folder).listing_rows).where(F.col("date_attr").isNotNull())
+    rows = rec.distinct_rows(Tables(spark, folder).listing_rows, "date_attr").where(F.col("date_attr").isNotNull())
     return rows.select("row_id", dates.wall_clock(F.col("date_attr")).alias("wall_clock"),
                        dates.utc_offset(F.col("date_attr")).alias("utc_offset"))
 
@@ -78,14 +78,14 @@ def lenient_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 def extraction_tallies(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows per (run, page) by the first record rule they fail, or kept."""
     t = Tables(spark, folder)
-    raw = rec.with_record_values(rec.distinct_rows(t.listing_rows), t.agencies, t.crawl_runs)
+    raw = rec.with_record_values(rec.without_summary(t.listing_rows), t.agencies, t.crawl_runs)
     return rec.extraction_tallies(raw, ["run_id", "page_num"])
 
 
 def skip_reasons_by_entity(spark: SparkSession, folder: str) -> DataFrame:
     """Per agency, share of raw rows lost at extraction by each skip reason."""
     t = Tables(spark, folder)
-    raw = rec.with_record_values(rec.distinct_rows(t.listing_rows), t.agencies, t.crawl_runs)
+    raw = rec.with_record_values(rec.without_summary(t.listing_rows), t.agencies, t.crawl_runs)
     counts = rec.extraction_tallies(raw, ["entity_id"])
     totals = counts.groupBy("entity_id").agg(F.sum("rows").alias("__total"))
     out = counts.join(totals, "entity_id")
@@ -97,7 +97,7 @@ def skip_reasons_by_entity(spark: SparkSession, folder: str) -> DataFrame:
 def late_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, feed rows delivered more than a day after the run started."""
     t = Tables(spark, folder)
-    rows = rec.distinct_rows(t.listing_rows).select("row_id", "run_id", "seen_at")
+    rows = rec.distinct_rows(t.listing_rows, "run_id", "seen_at").select("row_id", "run_id", "seen_at")
     rows = join_dimension(rows, t.crawl_runs.select("run_id", "started_at"), "run_id", "inner")
     delay_s = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("seen_at"))
     rows = rows.withColumn("__delay_us", delay_s)
@@ -110,7 +110,7 @@ def late_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def coerce_integer_values(spark: SparkSession, folder: str) -> DataFrame:
     """The integer rule applied to every raw date span cell."""
-    rows = rec.distinct_rows(Tables(spark, folder).listing_rows)
+    rows = rec.distinct_rows(Tables(spark, folder).listing_rows, "date_span")
     out = rows.select("row_id", F.col("date_span").alias("value"),
                       coerce.coerce_integer(F.col("date_span")).alias("parsed"))
     return out.withColumn("valid", F.col("parsed").isNotNull() | F.col("value").isNull())
@@ -118,7 +118,7 @@ def coerce_integer_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def coerce_boolean_values(spark: SparkSession, folder: str) -> DataFrame:
     """The boolean rule applied to every raw summary cell."""
-    rows = rec.distinct_rows(Tables(spark, folder).listing_rows)
+    rows = rec.distinct_rows(Tables(spark, folder).listing_rows, "summary_raw")
     out = rows.select("row_id", F.col("summary_raw").alias("value"),
                       coerce.coerce_boolean(F.col("summary_raw")).alias("parsed"))
     return out.withColumn("valid", F.col("parsed").isNotNull() | F.col("value").isNull())

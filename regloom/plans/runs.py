@@ -64,24 +64,29 @@ class Replay:
         self.root = root.rstrip("/")
         self.ledger = LoadLedger(spark, store, f"{self.root}/ledger")
 
-    def run(self, batch: DataFrame) -> DataFrame:
+    def run(self, batch: DataFrame, runs: DataFrame | None = None) -> DataFrame:
         """Load every not yet recorded run of ``batch``; returns all parents the
-        replay inserted, over every attempt."""
-        self.ledger.start_mark()
+        replay inserted, over every attempt. ``runs`` (run_id, started_at) adds
+        runs that may have no record in the batch."""
+        unit = F.concat(F.lit("p"), F.date_format(F.date_trunc(self.period, "started_at"), "yyyyMMdd"))
+        self.ledger.finish_interrupted()
+        runs = (batch if runs is None else runs).select("run_id", "started_at").distinct()
         loaded = self.ledger.loaded_runs()
         if loaded is not None:
-            batch = batch.join(loaded.select("run_id"), "run_id", "left_anti")
-        chunk_key = F.concat(F.lit("p"), F.date_format(F.date_trunc(self.period, "started_at"), "yyyyMMdd"))
+            runs = runs.join(loaded, "run_id", "left_anti")
+            batch = batch.join(loaded, "run_id", "left_anti")
         attempt = f"{self.root}/batch-{uuid.uuid4().hex[:12]}"
-        with_unit = batch.withColumn("__unit", chunk_key)
-        with_unit.write.partitionBy("__unit").parquet(attempt)
-        staged = self.spark.read.schema(with_unit.schema).parquet(attempt)
+        runs = stage(runs.withColumn("__unit", unit), f"{attempt}/runs")
         # One value per calendar period: only period names reach the Spark driver.
-        units = [r[0] for r in staged.select("__unit").distinct().orderBy("__unit").collect()]
-        self.ledger.finish_interrupted()
-        for unit in units:
-            part = staged.where(F.col("__unit") == unit).drop("__unit")
-            self.ledger.load(unit, part, self.t.agencies, record_runs=True, checked=True, with_metrics=False)
+        units = [r[0] for r in runs.select("__unit").distinct().orderBy("__unit").collect()]
+        if units:
+            with_unit = batch.withColumn("__unit", unit)
+            with_unit.write.partitionBy("__unit").parquet(f"{attempt}/records")
+            staged = self.spark.read.schema(with_unit.schema).parquet(f"{attempt}/records")
+        for name in units:
+            # A period may be loaded in parts, as its runs arrive.
+            self.ledger.load(f"{name}-{uuid.uuid4().hex[:8]}", staged.where(F.col("__unit") == name).drop("__unit"),
+                             self.t.agencies, runs=runs.where(F.col("__unit") == name), checked=True)
         out = self.ledger.inserted()
         if out is None:
             # Nothing was ever loaded: an empty result with the batch's columns and an id.
@@ -89,13 +94,14 @@ class Replay:
         return out
 
 
-def replay_runs_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every crawl run in time order against the growing store."""
+def replay_runs_incremental(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Load every crawl run in time order against the growing store. A second
+    call with the same ``work`` folder goes on after the last run loaded."""
     t = Tables(spark, folder)
-    work = fresh_work_dir(spark, "replay")
+    work = work or fresh_work_dir(spark, "replay")
     store = Store(spark, f"{work}/store", base=folder)
     replay = Replay(spark, t, store, f"{work}/replay")
-    return replay.run(validated(t, rule_book(t))).select(*REPLAY_OUTPUT)
+    return replay.run(validated(t, rule_book(t)), t.crawl_runs).select(*REPLAY_OUTPUT)
 
 
 # ---------------------------------------------------------------- freshness
@@ -133,16 +139,15 @@ def _gate(pdf: pd.DataFrame) -> pd.DataFrame:
     """The gate over one agency's runs in time order. The mark only grows:
     after a loaded run it is the latest of itself and the run's valid dates."""
     pdf = pdf.sort_values(["started_at", "run_id"], kind="mergesort")
-    mark = pdf["mark0"].iloc[0] if len(pdf) else None
-    mark = None if pd.isna(mark) else mark
+    whole = {c: [None if pd.isna(x) else int(x) for x in pdf[c]] for c in ("mark0", "newest", "contrib")}
+    mark = whole["mark0"][0] if len(pdf) else None
     status, loaded = [], []
-    for forced, newest, contrib in zip(pdf["force_scrape"], pdf["newest"], pdf["contrib"]):
-        newest = None if pd.isna(newest) else newest
+    for forced, newest, contrib in zip(pdf["force_scrape"], whole["newest"], whole["contrib"]):
         fresh = newest is not None and (mark is None or newest > mark)
         go = bool(forced) or fresh
         status.append("forced_scrape" if forced else ("new_content_found" if fresh else "no_new_content"))
         loaded.append(go)
-        if go and not pd.isna(contrib):
+        if go and contrib is not None:
             mark = contrib if mark is None or contrib > mark else mark
     return pd.DataFrame({"run_id": pdf["run_id"].astype("int64"), "entity_id": pdf["entity_id"].astype("int64"),
                          "status": status, "loaded": loaded})
@@ -161,6 +166,9 @@ def gate_decisions(t: Tables, cands: DataFrame, valid: DataFrame) -> DataFrame:
         F.max("created_at").alias("contrib"))
     summary = runs.join(newest, "run_id", "left").join(contrib, "run_id", "left")
     summary = join_dimension(summary, entity_marks(t).withColumnRenamed("mark", "mark0"), "entity_id", "left")
+    # pandas timestamps hold a few centuries only, so dates travel as whole microseconds, as text to stay exact.
+    micros = {c: F.unix_micros(F.col(c).cast("timestamp")).cast("string") for c in ("mark0", "newest", "contrib")}
+    summary = summary.withColumns(micros)
     return summary.groupBy("entity_id").applyInPandas(_gate, GATE_SCHEMA)
 
 
@@ -200,7 +208,7 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     runs = t.crawl_runs.select("run_id", "entity_id", "source", "rule_set_id")
     page_counts = t.listing_pages.groupBy("run_id").agg(F.count(F.lit(1)).alias("html_pages"))
     raw_pages = parsed.groupBy("run_id").agg(F.count(F.lit(1)).alias("html_raw"))
-    feed = rec.distinct_rows(t.listing_rows).groupBy("run_id").agg(
+    feed = rec.distinct_rows(t.listing_rows, "run_id", "page_num").groupBy("run_id").agg(
         F.count_distinct("page_num").alias("rows_pages"), F.count(F.lit(1)).alias("rows_raw"))
     cands = stage(candidates(t, parsed), f"{work}/candidates")
     cand_counts = cands.groupBy("run_id").agg(F.count(F.lit(1)).alias("candidates"))

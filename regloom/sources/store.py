@@ -35,6 +35,11 @@ def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
         raise
 
 
+def with_checked_id(rows: DataFrame) -> DataFrame:
+    """Rows whose write fails where an id is NULL."""
+    return rows.withColumn("id", F.coalesce("id", F.raise_error(F.lit("id must not be NULL")).cast("bigint")))
+
+
 class Store:
     """Parent table ``regulations`` and child table ``regulations_component``."""
 
@@ -88,7 +93,7 @@ class Store:
     def append_parents(self, rows: DataFrame) -> None:
         """Append parent rows; a text longer than its declared length fails
         the write instead of being stored."""
-        checked = rows.select(*PARENT_COLUMNS)
+        checked = with_checked_id(rows.select(*PARENT_COLUMNS))
         for col, limit in VARCHAR_LIMITS.items():
             checked = checked.withColumn(col, F.when(
                 F.length(col) > limit,
@@ -96,7 +101,7 @@ class Store:
         checked.write.mode("append").parquet(self.path(PARENTS))
 
     def append_children(self, rows: DataFrame) -> None:
-        rows.select(*CHILD_COLUMNS).write.mode("append").parquet(self.path(CHILDREN))
+        with_checked_id(rows.select(*CHILD_COLUMNS)).write.mode("append").parquet(self.path(CHILDREN))
 
     def rewrite(self, parents: DataFrame, children: DataFrame, version: str) -> "Store":
         """Write a new version of both tables under ``root/<version>`` and

@@ -111,3 +111,27 @@ def test_matches_at_start(spark):
     folded = [r[0] for r in df.select(
         coerce.matches_at_start(F.col("v"), "(?i)^(resoluci[oó]n|decreto)")).collect()]
     assert folded[6:8] == [True, True]
+
+
+def test_python_patterns_match_as_in_python(spark):
+    import re
+
+    from regloom.functions.coerce import matches_at_start
+    texts = ["ab", "ab\n", "aa", "a_b", "\\Z", "x", "2024"]
+    for pattern in (r"ab\Z", r"(?P<n>a)(?P=n)", r"(?P<first_part>a)_b", r"\\Z", r"\d{4}$", r"a|b", r"(?i)AB", r"[^a]"):
+        rows = spark.createDataFrame([(t,) for t in texts], "t string")
+        found = {r.t: r.m for r in rows.select("t", matches_at_start(F.col("t"), pattern).alias("m")).collect()}
+        assert found == {t: re.match(pattern, t) is not None for t in texts}, pattern
+
+
+def test_case_and_line_break_edges(spark):
+    from regloom.functions import dates, text
+    row = spark.createDataFrame([("aİΣ", "2024-01-02T03:04:05\n")], "s string, d string").select(
+        text.sentence_case(F.col("s")).alias("s"), dates.wall_clock(F.col("d")).alias("d")).first()
+    assert row.s == "Aiσ" and row.d is None
+
+
+def test_feed_jobs_read_only_what_they_need(spark, sf001):
+    from regloom.plans import feed
+    for job in (feed.absolute_link, feed.late_feed_rows, feed.extraction_tallies):
+        assert "summary_raw:string" not in job(spark, sf001)._jdf.queryExecution().executedPlan().toString()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from regloom.operators import incremental as inc
@@ -93,27 +94,36 @@ def test_missing_children_largest_parent_first(spark):
     assert got == {5: 12, 4: 13, 3: 14, 1: 15}
 
 
-def test_ledger_completes_an_interrupted_unit(spark, scratch):
+@pytest.mark.parametrize("stop", ["append_parents", "append_children", "after_parents", "after_children"])
+def test_ledger_completes_an_interrupted_unit(spark, scratch, monkeypatch, stop):
+    """A load stopped before or after each append ends as one that never stopped."""
     store = Store(spark, f"{scratch}/store")
     store.create_missing()
-    agencies = spark.createDataFrame([(1, "E", "https://a.co", "https://a.co/l", 10, 13, 7)], schemas.AGENCIES)
+    agencies = spark.createDataFrame([(1, "E", "https://a.co", "https://a.co/l", 10, 13, 9)], schemas.AGENCIES)
     ledger = LoadLedger(spark, store, f"{scratch}/ledger")
-    ledger.start_mark()
     batch = spark.createDataFrame([batch_row(50 + i, 1, 0, i, f"T{i}", f"https://a.co/{i}") for i in range(1, 4)],
                                   BATCH)
-    # Simulate a stop between the two appends: parents written, no children.
-    store.append_parents(batch.withColumn("id", F.col("source_id") - 50).select(*store_parent_cols()))
-    assert ledger.load("u1", batch, agencies) is not None
-    assert sorted((r.regulations_id, r.id) for r in store.children().collect()) == [(1, 3), (2, 2), (3, 1)]
-    assert store.parents().count() == 3
-    assert ledger.load("u1", batch, agencies) is None
-
-
-def store_parent_cols():
-    return [f.name for f in schemas.REGULATIONS.fields]
-
-
-def test_load_without_broadcast_of_batch_keys(spark, scratch, monkeypatch):
-    from regloom.operators import loader
-    monkeypatch.setattr(loader, "BROADCAST_KEYS_MAX", 0)
-    test_load_is_idempotent_and_children_run_against_parents(spark, scratch)
+    name = stop.replace("after", "append")
+    append = getattr(store, name)
+
+    def broken(rows):
+        if stop.startswith("after"):
+            append(rows)
+        raise OSError("stopped")
+
+    monkeypatch.setattr(store, name, broken)
+    with pytest.raises(OSError):
+        ledger.load("u1", batch, agencies, runs=batch)
+    monkeypatch.undo()
+    assert ledger.load("u1", batch, agencies, runs=batch) is None
+    assert sorted((r.regulations_id, r.id, r.components_id) for r in store.children().collect()) == [
+        (1, 3, 9), (2, 2, 9), (3, 1, 9)]
+    assert sorted(r.id for r in store.parents().collect()) == [1, 2, 3]
+    assert sorted((r.id, r.title) for r in ledger.inserted().collect()) == [(1, "T1"), (2, "T2"), (3, "T3")]
+    assert [r.run_id for r in ledger.loaded_runs().collect()] == [1]
+
+
+def test_store_rejects_null_ids(spark, scratch):
+    with pytest.raises(Exception, match="id must not be NULL"):
+        Store(spark, f"{scratch}/store").append_parents(parents(spark, [stored(1, "T", None)]).withColumn(
+            "id", F.lit(None).cast("bigint")))
