@@ -95,6 +95,16 @@ class RuleBook:
         return cls([Rule(r.rule_id, r.rule_set_id, r.field_name, r.rule_type, bool(r.required), r.pattern)
                     for r in rows])
 
+    @classmethod
+    def from_file(cls, path: str, rule_set_id: int = 1) -> "RuleBook":
+        """One rule set from a YAML file on this machine: field names with type, required and regex."""
+        import yaml
+
+        with open(path, encoding="utf-8") as file:
+            fields = yaml.safe_load(file) or {}
+        return cls([Rule(i, rule_set_id, name, rule.get("type"), bool(rule.get("required", False)), rule.get("regex"))
+                    for i, (name, rule) in enumerate(fields.items(), 1)])
+
     def ruled_fields(self) -> list[str]:
         seen: list[str] = []
         for s in self.usable_sets:

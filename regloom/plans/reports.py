@@ -115,15 +115,17 @@ def regulations_export(parents: DataFrame, children: DataFrame, limit: int | Non
     return out.drop("__created")
 
 
-def export_regulations_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Export every parent with its children to one CSV with header; the rows
-    written are returned, and the export profile is written beside it."""
+def export_regulations_csv(spark: SparkSession, folder: str, output: str | None = None,
+                           limit: int | None = None) -> DataFrame:
+    """Export every parent with its children, or the ``limit`` newest, to one
+    CSV with header under ``output``; the rows written are returned, and the
+    export profile is written beside the staged rows."""
     t = Tables(spark, folder)
     work = fresh_work_dir(spark, "export-regulations")
-    rows = stage(regulations_export(t.regulations, t.regulations_component), f"{work}/rows")
+    rows = stage(regulations_export(t.regulations, t.regulations_component, limit), f"{work}/rows")
     # The formatted date text sorts like the timestamp it shows.
     ordered = rows.orderBy(F.desc_nulls_first("created_at"), F.asc("id"))
-    csv_sink.write_csv(ordered.select(*EXPORT_COLUMNS), f"{work}/regulations_csv")
+    csv_sink.write_csv(ordered.select(*EXPORT_COLUMNS), output or f"{work}/regulations_csv")
     profile(t.regulations).write.parquet(f"{work}/profile")
     return rows.select(*EXPORT_COLUMNS)
 
@@ -138,13 +140,16 @@ def components_export(parents: DataFrame, children: DataFrame, limit: int | None
     return joined.limit(limit) if limit else joined
 
 
-def export_components_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Export every child joined to its parent to one CSV with header."""
+def export_components_csv(spark: SparkSession, folder: str, output: str | None = None,
+                          limit: int | None = None) -> DataFrame:
+    """Export every child joined to its parent, or the ``limit`` newest, to one
+    CSV with header under ``output``; the rows written are returned."""
     t = Tables(spark, folder)
     work = fresh_work_dir(spark, "export-components")
-    ordered = components_export(t.regulations, t.regulations_component)
-    csv_sink.write_csv(ordered, f"{work}/components_csv")
-    return ordered
+    # Joined once: the sink and the caller both read the staged rows.
+    rows = stage(components_export(t.regulations, t.regulations_component, limit), f"{work}/rows")
+    csv_sink.write_csv(rows.orderBy(F.desc("component_id")), output or f"{work}/components_csv")
+    return rows
 
 
 def profile(parents: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Sinks checked by writing and reading back: CSV exports and the store."""
 
+import csv
 import datetime as dt
 import glob
 
@@ -64,3 +65,16 @@ def test_store_enforces_text_lengths(spark, scratch):
     with pytest.raises(Exception):
         store.append_parents(bad)
     assert store.parents().count() == 0
+
+
+def test_export_takes_a_path_and_a_limit(spark, sf001, scratch):
+    for job, key in ((reports.export_components_csv, "component_id"), (reports.export_regulations_csv, "id")):
+        path = f"{scratch}/{key}"
+        rows = job(spark, sf001, output=path, limit=25).collect()
+        [file] = glob.glob(f"{path}/*.csv")
+        with open(file, encoding="utf-8", newline="") as text:
+            written = list(csv.DictReader(text))
+        assert len(written) == len(rows) == 25
+        assert {int(r[key]) for r in written} == {r[key] for r in rows}
+        if key == "component_id":
+            assert [int(r[key]) for r in written] == sorted((r[key] for r in rows), reverse=True)

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from regloom import schemas
 from regloom.operators import validation as val
 from regloom.operators.validation import Rule, RuleBook
 
@@ -90,3 +91,12 @@ def test_keep_condition_matches_validate(spark):
     flags = [r[0] for r in df.orderBy("k").select(val.keep_condition(df, book, 1)).collect()]
     assert flags == [True, False]
     assert F is not None
+
+
+def test_rules_from_a_file_equal_rules_from_a_table(spark, scratch):
+    path = f"{scratch}/rules.yaml"
+    with open(path, "w", encoding="utf-8") as file:
+        file.write('title:\n  type: string\n  required: true\n  regex: "^.{1,65}$"\nsummary:\n  type: string\n')
+    table = spark.createDataFrame([(1, 1, "title", "string", True, "^.{1,65}$"), (2, 1, "summary", "string", False, None)],
+                                  schemas.FIELD_RULES)
+    assert RuleBook.from_file(path).rules == sorted(RuleBook.from_table(table).rules, key=lambda r: r.rule_id)
