@@ -6,7 +6,7 @@ exactly with NULL equal to NULL. A batch row is *stored* when its key equals
 that of any stored parent. Of the rows not stored, only the first copy of each
 key in listing order (run time, run, page, row) is new.
 
-Both sides are reduced to one row per key by hash aggregation before they
+Both sides are reduced to one row per key, combined map-side, before they
 meet, so the anti join compares unique keys: a key listed in a third of all
 rows costs one row per map partition, not one task holding them all.
 """
