@@ -53,7 +53,7 @@ def weighted_sets(texts: list[bytes], rarity: np.ndarray | None) -> tuple[np.nda
 
 
 def _count_bucket(shingle: np.ndarray) -> np.ndarray:
-    return (shingle & np.uint64((1 << COUNT_BITS) - 1)).astype(np.int64)
+    return (shingle & shingle.dtype.type((1 << COUNT_BITS) - 1)).astype(np.int64)
 
 
 def shingle_rarity(documents: DataFrame, text: str = "text") -> np.ndarray:
@@ -139,38 +139,46 @@ def _signatures(documents: DataFrame, doc_id: str, text: str, rarity: np.ndarray
 
 def _similar(pairs: DataFrame, documents: DataFrame, doc_id: str, text: str, rarity: np.ndarray, least: float,
              stage: Stage) -> DataFrame:
-    """The pairs whose weighted Jaccard similarity reaches `least`."""
+    """The pairs whose weighted Jaccard similarity reaches `least`.
+
+    Texts meet the wanted ids in a merge join at every size. Each becomes its sorted shingles,
+    32 bits for each occurrence; the weights follow from them and don't travel.
+    """
     def sets(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             texts = [t.encode() for t in part["text"]]
             rows = []
             for a, b in batches(texts):
-                shingle, weight, sizes = weighted_sets(texts[a:b], rarity)
-                ends = np.cumsum(sizes)
-                rows += [(shingle[e - n:e].tobytes(), weight[e - n:e].tobytes())
-                         for e, n in zip(ends, sizes, strict=True)]
-            yield pd.DataFrame({"id": part["id"], "shingles": [r[0] for r in rows], "weights": [r[1] for r in rows]})
+                found, counts = shingles(texts[a:b])
+                rows += [np.sort(x.astype(np.uint32)).tobytes() for x in np.split(found, np.cumsum(counts)[:-1])]
+            yield pd.DataFrame({"id": part["id"], "shingles": rows})
 
-    def jaccard(parts: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        for part in parts:
-            yield pd.Series([_jaccard(*(np.frombuffer(x, kind) for x, kind in zip(
-                row, (np.uint64, np.float32) * 2, strict=True))) for row in zip(*part, strict=True)], dtype="float64")
+    def jaccard(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for left, right in parts:
+            yield pd.Series([weighted_jaccard(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), rarity)
+                             for x, y in zip(left, right, strict=True)], dtype="float64")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = documents.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    own = stage.keep("sets", texts.join(wanted, "id").mapInPandas(
-        sets, "id long, shingles binary, weights binary").dropDuplicates(["id"]))
-    a, b = (own.select(F.col("id").alias(c), F.col("shingles").alias(f"s{c}"), F.col("weights").alias(f"w{c}"))
-            for c in "ab")
-    likeness = F.pandas_udf(jaccard, "double")("sa", "wa", "sb", "wb")
-    return pairs.join(b, "b").join(a, "a").select("a", "b", likeness.alias("similarity")).where(
-        F.col("similarity") >= least)
-
-
-def _jaccard(sa: np.ndarray, wa: np.ndarray, sb: np.ndarray, wb: np.ndarray) -> float:
-    _, i, j = np.intersect1d(sa, sb, assume_unique=True, return_indices=True)
-    common = np.minimum(wa[i], wb[j]).sum(dtype=np.float64)
-    return float(common / max(1e-9, wa.sum(dtype=np.float64) + wb.sum(dtype=np.float64) - common))
+    own = stage.keep("sets", texts.join(wanted.hint("merge"), "id").dropDuplicates(["id"]).mapInPandas(
+        sets, "id long, shingles binary"))
+    a, b = (own.select(F.col("id").alias(c), F.col("shingles").alias(f"s{c}")) for c in "ab")
+    return pairs.join(b, "b").join(a, "a").select("a", "b", F.pandas_udf(jaccard, "double")("sa", "sb").alias(
+        "similarity")).where(F.col("similarity") >= least)
+
+
+def weighted_jaccard(a: np.ndarray, b: np.ndarray, rarity: np.ndarray) -> float:
+    """Similarity of two sorted arrays of shingles, in which a repeated one counts each time."""
+    total = rarity[_count_bucket(a)].sum(dtype=np.float64) + rarity[_count_bucket(b)].sum(dtype=np.float64)
+    common = np.intersect1d(_numbered(a), _numbered(b), assume_unique=True) >> np.uint64(32)
+    shared = rarity[_count_bucket(common)].sum(dtype=np.float64)
+    return float(shared / max(1e-9, total - shared))
+
+
+def _numbered(shingle: np.ndarray) -> np.ndarray:
+    """Sorted shingles made distinct: each with the number of equal ones before it."""
+    before = np.arange(len(shingle)) - np.searchsorted(shingle, shingle)
+    return shingle.astype(np.uint64) << np.uint64(32) | before.astype(np.uint64)
 
 
 def near_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",

@@ -83,6 +83,17 @@ def test_near_groups_find_every_similar_pair(spark):
             assert a // 5 == b // 5 or rows[a] != rows[b]
 
 
+def test_weighted_jaccard_counts_repeats():
+    rarity = np.linspace(0.8, 1, 1 << near_dedup.COUNT_BITS, dtype=np.float32)
+    pick = np.random.default_rng(3)
+    a, b = (np.sort(pick.integers(0, 40, n).astype(np.uint32) * np.uint32(20_011)) for n in (90, 60))
+    count = [{int(x): int((s == x).sum()) for x in {*a.tolist(), *b.tolist()}} for s in (a, b)]
+    weight = {x: rarity[x & ((1 << near_dedup.COUNT_BITS) - 1)] for x in count[0]}
+    least, most = (sum(f(count[0][x], count[1][x]) * float(w) for x, w in weight.items()) for f in (min, max))
+    assert np.isclose(near_dedup.weighted_jaccard(a, b, rarity), least / most)
+    assert near_dedup.weighted_jaccard(a[:0], b[:0], rarity) == 0 and near_dedup.weighted_jaccard(a, a, rarity) == 1
+
+
 def test_repeated_paragraphs(docs, empty):
     rows = paragraphs.repeated_paragraphs(docs).collect()
     found = defaultdict(set)
