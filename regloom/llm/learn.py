@@ -45,7 +45,7 @@ def split_rows(rows: list[tuple[bytes, int]]) -> tuple[list[tuple[bytes, int]],
     return [row for row in rows if zlib.crc32(row[0]) % 3], check
 
 
-def batches(texts: list[bytes], limit: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def batches(texts: list[bytes], limit: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Ranges of texts holding about `limit` bytes each, so that the arrays built
     for a range stay small; a longer text is a range of its own."""
     start = size = 0
