@@ -8,6 +8,7 @@ fetched pages (source 'html') or from its feed rows (source 'rows').
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -172,23 +173,35 @@ def gate_decisions(t: Tables, cands: DataFrame, valid: DataFrame) -> DataFrame:
     return summary.groupBy("entity_id").applyInPandas(_gate, GATE_SCHEMA)
 
 
-def gated_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay runs in time order, loading a run only when forced or when its
-    first pages list something newer than the agency's latest stored date."""
+@dataclass
+class GatedLoad:
+    candidates: DataFrame
+    valid: DataFrame      # validated records of every run, loaded or not
+    decisions: DataFrame  # per run: status and whether it loads
+    inserted: DataFrame
+
+
+def load_gated(spark: SparkSession, folder: str, work: str) -> GatedLoad:
+    """Replays the runs that the gate lets through into a store under ``work``."""
     t = Tables(spark, folder)
-    book = rule_book(t)
-    work = fresh_work_dir(spark, "gated-load")
     cands = stage(candidates(t), f"{work}/candidates")
-    valid = stage(validated(t, book, cands), f"{work}/validated")
+    valid = stage(validated(t, rule_book(t), cands), f"{work}/validated")
     decisions = stage(gate_decisions(t, cands, valid), f"{work}/decisions")
     loaded = decisions.where("loaded").select("run_id")
     batch = valid.where(F.col("page_num") < F.col("num_pages")).join(loaded, "run_id", "left_semi")
     store = Store(spark, f"{work}/store", base=folder)
     result = load_batch(batch, store, t.agencies, f"{work}/staging", with_metrics=False)
-    inserted = result.inserted.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_inserted"))
-    scraped = cands.where(F.col("page_num") < F.col("num_pages")).groupBy("run_id").agg(
+    return GatedLoad(cands, valid, decisions, result.inserted)
+
+
+def gated_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay runs in time order, loading a run only when forced or when its
+    first pages list something newer than the agency's latest stored date."""
+    load = load_gated(spark, folder, fresh_work_dir(spark, "gated-load"))
+    inserted = load.inserted.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_inserted"))
+    scraped = load.candidates.where(F.col("page_num") < F.col("num_pages")).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("rows_scraped"))
-    out = decisions.join(scraped, "run_id", "left").join(inserted, "run_id", "left")
+    out = load.decisions.join(scraped, "run_id", "left").join(inserted, "run_id", "left")
     return out.select(
         "run_id", "entity_id", "status",
         F.when(F.col("loaded"), F.coalesce("rows_scraped", F.lit(0))).otherwise(0).cast("bigint").alias(
