@@ -4,8 +4,9 @@ A document is its five-word shingles, weighted by how often they occur in it and
 by how rare they are in all documents. Improved consistent weighted sampling
 draws from each document shingles that two documents share with a probability
 equal to their weighted Jaccard similarity. Bands of two draws form buckets;
-pairs from a bucket are verified on their whole shingle sets, and linked
-documents form a group, of which one stays.
+pairs from a bucket are verified on their whole shingle sets: first by weight, then
+by their plain Jaccard similarity, which decides. Linked documents form a group, of
+which one stays.
 
 Rarity is damped to the range LOWEST to 1. Undamped, thousands of near copies
 would make their own common text worthless, and one edited word would part them.
@@ -34,6 +35,7 @@ BLOCK = 256              # of these buckets, as many travel in one row
 LOWEST = 0.8             # weight of a shingle that every document has
 _DRAWS = 16              # bits that choose a shingle's random numbers for a draw
 _WITHIN = np.uint64((1 << 44) - 1)
+_EVEN = np.ones(1 << COUNT_BITS, np.float32)
 
 
 def threshold(similarity: float) -> float:
@@ -137,9 +139,9 @@ def _signatures(documents: DataFrame, doc_id: str, text: str, rarity: np.ndarray
         signed, "id long, content string, signature array<int>, bands array<long>")
 
 
-def _similar(pairs: DataFrame, documents: DataFrame, doc_id: str, text: str, rarity: np.ndarray, least: float,
-             stage: Stage) -> DataFrame:
-    """The pairs whose weighted Jaccard similarity reaches `least`.
+def _similar(pairs: DataFrame, documents: DataFrame, doc_id: str, text: str, rarity: np.ndarray,
+             similarity: float, stage: Stage) -> DataFrame:
+    """The pairs whose Jaccard similarity reaches `similarity`.
 
     Texts meet the wanted ids in a merge join at every size. Each becomes its sorted shingles,
     32 bits for each occurrence; the weights follow from them and don't travel.
@@ -153,18 +155,22 @@ def _similar(pairs: DataFrame, documents: DataFrame, doc_id: str, text: str, rar
                 rows += [np.sort(x.astype(np.uint32)).tobytes() for x in np.split(found, np.cumsum(counts)[:-1])]
             yield pd.DataFrame({"id": part["id"], "shingles": rows})
 
-    def jaccard(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    least = threshold(similarity)
+
+    def near(a: np.ndarray, b: np.ndarray) -> bool:
+        return weighted_jaccard(a, b, rarity) >= least and weighted_jaccard(a, b, _EVEN) >= similarity
+
+    def linked(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for left, right in parts:
-            yield pd.Series([weighted_jaccard(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), rarity)
-                             for x, y in zip(left, right, strict=True)], dtype="float64")
+            yield pd.Series([near(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32))
+                             for x, y in zip(left, right, strict=True)], dtype="bool")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = documents.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     own = stage.keep("sets", texts.join(wanted.hint("merge"), "id").dropDuplicates(["id"]).mapInPandas(
         sets, "id long, shingles binary"))
     a, b = (own.select(F.col("id").alias(c), F.col("shingles").alias(f"s{c}")) for c in "ab")
-    return pairs.join(b, "b").join(a, "a").select("a", "b", F.pandas_udf(jaccard, "double")("sa", "sb").alias(
-        "similarity")).where(F.col("similarity") >= least)
+    return pairs.join(b, "b").join(a, "a").where(F.pandas_udf(linked, "boolean")("sa", "sb")).select("a", "b")
 
 
 def weighted_jaccard(a: np.ndarray, b: np.ndarray, rarity: np.ndarray) -> float:
@@ -199,7 +205,7 @@ def near_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     distinct = stage.keep("distinct", own.where("id = first AND exists(signature, x -> x <> 0)").select(
         "id", "signature", "bands").dropDuplicates(["id"]))
     pairs = stage.keep("pairs", candidate_pairs(distinct, 0.4, stage))
-    links = stage.keep("similar", _similar(pairs, documents, doc_id, text, rarity, threshold(similarity), stage))
+    links = stage.keep("similar", _similar(pairs, documents, doc_id, text, rarity, similarity, stage))
     groups = components(links, stage)
     degree = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("links"))
     groups = groups.withColumnRenamed("id", "first").join(degree, "first", "left")

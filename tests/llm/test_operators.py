@@ -83,6 +83,18 @@ def test_near_groups_find_every_similar_pair(spark):
             assert a // 5 == b // 5 or rows[a] != rows[b]
 
 
+def test_near_groups_keep_texts_below_the_similarity_apart(spark):
+    def with_new_end(seed, words):
+        return " ".join(prose(seed, 400).split()[:-words] + prose(-seed, words).split())
+
+    # Of 396 shingles each, 349 in common are 79 % of all, 356 in common are 82 %.
+    texts = [t for i in range(1, 6) for t in (prose(i, 400), with_new_end(i, 47))]
+    texts += [prose(9, 400), with_new_end(9, 40)] + [prose(i, 60) for i in range(100, 220)]
+    rows = {r.doc_id: r.group_id for r in near_dedup.near_groups(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [i for i, group in rows.items() if i != group] == [11]
+
+
 def test_weighted_jaccard_counts_repeats():
     rarity = np.linspace(0.8, 1, 1 << near_dedup.COUNT_BITS, dtype=np.float32)
     pick = np.random.default_rng(3)
