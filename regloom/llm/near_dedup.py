@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regloom.llm.learn import batches
-from regloom.llm.links import candidate_pairs, components
+from regloom.llm.links import agreement, components, in_large, large_links, shared_buckets, small_pairs
 from regloom.llm.shingles import mix, shingles
 from regloom.llm.stage import Stage
 
@@ -34,6 +34,7 @@ COUNT_BITS = 20          # buckets in which document frequencies are counted
 BLOCK = 256              # of these buckets, as many travel in one row
 LOWEST = 0.8             # weight of a shingle that every document has
 _DRAWS = 16              # bits that choose a shingle's random numbers for a draw
+AGREE = 0.4              # share of equal draws below which a pair isn't verified
 _WITHIN = np.uint64((1 << 44) - 1)
 _EVEN = np.ones(1 << COUNT_BITS, np.float32)
 
@@ -139,12 +140,11 @@ def _signatures(documents: DataFrame, doc_id: str, text: str, rarity: np.ndarray
         signed, "id long, content string, signature array<int>, bands array<long>")
 
 
-def _similar(pairs: DataFrame, documents: DataFrame, doc_id: str, text: str, rarity: np.ndarray,
-             similarity: float, stage: Stage) -> DataFrame:
-    """The pairs whose Jaccard similarity reaches `similarity`.
+def _shingle_sets(wanted: DataFrame, documents: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Sorted shingles of the wanted ids' texts, 32 bits for each occurrence.
 
-    Texts meet the wanted ids in a merge join at every size. Each becomes its sorted shingles,
-    32 bits for each occurrence; the weights follow from them and don't travel.
+    Texts meet the wanted ids in a merge join at every size. The shingles' weights follow
+    from them and don't travel.
     """
     def sets(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -155,6 +155,12 @@ def _similar(pairs: DataFrame, documents: DataFrame, doc_id: str, text: str, rar
                 rows += [np.sort(x.astype(np.uint32)).tobytes() for x in np.split(found, np.cumsum(counts)[:-1])]
             yield pd.DataFrame({"id": part["id"], "shingles": rows})
 
+    texts = documents.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    return texts.join(wanted.hint("merge"), "id").dropDuplicates(["id"]).mapInPandas(sets, "id long, shingles binary")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
+    """The pairs whose Jaccard similarity reaches `similarity`."""
     least = threshold(similarity)
 
     def near(a: np.ndarray, b: np.ndarray) -> bool:
@@ -165,11 +171,7 @@ def _similar(pairs: DataFrame, documents: DataFrame, doc_id: str, text: str, rar
             yield pd.Series([near(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32))
                              for x, y in zip(left, right, strict=True)], dtype="bool")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = documents.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    own = stage.keep("sets", texts.join(wanted.hint("merge"), "id").dropDuplicates(["id"]).mapInPandas(
-        sets, "id long, shingles binary"))
-    a, b = (own.select(F.col("id").alias(c), F.col("shingles").alias(f"s{c}")) for c in "ab")
+    a, b = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"s{c}")) for c in "ab")
     return pairs.join(b, "b").join(a, "a").where(F.pandas_udf(linked, "boolean")("sa", "sb")).select("a", "b")
 
 
@@ -193,7 +195,8 @@ def near_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     group_id is the smallest id of the document's group, its own if it has no near
     copy, and that document is the one kept. `links` counts the verified pairs of
-    different texts that the document's text is in. Equal texts are in one group; a
+    different texts that the document's text is in; from large buckets, only the pairs that
+    connect a group are counted. Equal texts are in one group; a
     NULL text counts as empty, and texts without words are alike only if equal. Rows
     without an id are left out; rows that repeat an id get the same result, once.
     """
@@ -204,8 +207,15 @@ def near_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     own = signed.join(texts, "content").select("id", "first", "signature", "bands")
     distinct = stage.keep("distinct", own.where("id = first AND exists(signature, x -> x <> 0)").select(
         "id", "signature", "bands").dropDuplicates(["id"]))
-    pairs = stage.keep("pairs", candidate_pairs(distinct, 0.4, stage))
-    links = stage.keep("similar", _similar(pairs, documents, doc_id, text, rarity, similarity, stage))
+    shared = shared_buckets(distinct, stage)
+    a, b = (distinct.select(F.col("id").alias(c), F.col("signature").alias(f"s{c}")) for c in "ab")
+    pairs = stage.keep("pairs", small_pairs(shared).join(a, "a").join(b, "b").where(
+        agreement("sa", "sb") >= AGREE).select("a", "b"))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(in_large(shared)).distinct()
+    sets = stage.keep("sets", _shingle_sets(wanted, documents, doc_id, text))
+    large = large_links(shared, sets, lambda x: _numbered(np.frombuffer(x, np.uint32)),
+                        lambda common, a, b: common >= similarity * (a + b - common))
+    links = stage.keep("similar", _similar(pairs, sets, rarity, similarity).union(large).distinct())
     groups = components(links, stage)
     degree = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("links"))
     groups = groups.withColumnRenamed("id", "first").join(degree, "first", "left")

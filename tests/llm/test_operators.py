@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from regloom.llm import exact_dedup, mixing, near_dedup, packing, paragraphs, quality, sharding, toxicity, warc
 from regloom.llm.fingerprints import fingerprints, likeness, with_fingerprint
 from regloom.llm.jobs import ranks_path
-from regloom.llm.links import components
+from regloom.llm.links import common_counts, components, spanning
 from regloom.llm.running import with_running
 from regloom.llm.stage import Stage
 
@@ -83,6 +83,26 @@ def test_near_groups_find_every_similar_pair(spark):
             assert a // 5 == b // 5 or rows[a] != rows[b]
 
 
+def test_near_groups_find_copies_within_a_large_template_family(spark):
+    # Any two pages share about 65 % of their shingles; every tenth page has a near copy.
+    frame = prose(1, 200)
+    pages = [f"{frame} {prose(i, 50)}" for i in range(2, 602)]
+    copies = [" ".join(page.split()[:-20] + prose(-i, 20).split()) for i, page in enumerate(pages[::10], 1)]
+    rows = {r.doc_id: r.group_id for r in near_dedup.near_groups(
+        spark.createDataFrame(list(enumerate(pages + copies)), "doc_id long, text string")).collect()}
+    assert {i: group for i, group in rows.items() if i != group} == {600 + i: 10 * i for i in range(60)}
+
+
+def test_common_counts_and_spanning_links():
+    pick = np.random.default_rng(5)
+    sets = [np.unique(pick.integers(0, 9000, n)) for n in (0, 3000, 5000, 8000, 1)]
+    assert common_counts(sets).tolist() == [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+    linked = np.eye(6, dtype=bool)
+    for a, b in ((0, 3), (3, 5), (5, 0), (1, 4)):
+        linked[a, b] = linked[b, a] = True
+    assert sorted(map(tuple, np.transpose(spanning(linked)).tolist())) == [(0, 3), (0, 5), (1, 4)]
+
+
 def test_near_groups_keep_texts_below_the_similarity_apart(spark):
     def with_new_end(seed, words):
         return " ".join(prose(seed, 400).split()[:-words] + prose(-seed, words).split())
