@@ -2,7 +2,7 @@
 
 A paragraph is a line of text with at least SHORTEST words. Each gives BANDS MinHash
 values of its five-word shingles, and each value alone is a band: two paragraphs that
-share 40 % of their shingles meet in one of them with probability 0.98, so a passage
+share 40 % of their shingles meet in one of them with probability 0.998, so a passage
 is found even where other text surrounds it. Colliding paragraphs are compared on
 their whole shingle sets. They are linked if their Jaccard similarity is high or if
 they share as many shingles as a long passage has, and linked paragraphs form groups.
@@ -22,7 +22,7 @@ from regloom.llm.links import components
 from regloom.llm.shingles import WORDS, mix, shingles
 from regloom.llm.stage import Stage
 
-BANDS = 8
+BANDS = 12
 SHORTEST = 20      # words of a paragraph that counts
 SIMILARITY = 0.8
 PASSAGE = 45       # words in common that link two paragraphs whatever surrounds them

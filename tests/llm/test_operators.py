@@ -126,6 +126,12 @@ def test_weighted_jaccard_counts_repeats():
     assert near_dedup.weighted_jaccard(a[:0], b[:0], rarity) == 0 and near_dedup.weighted_jaccard(a, a, rarity) == 1
 
 
+def test_paragraphs_with_40_percent_in_common_meet():
+    pairs = [(f"{prose(i, 64)} {prose(i + 5000, 45)}", f"{prose(i, 64)} {prose(i + 9000, 45)}") for i in range(1000)]
+    left, right = (paragraphs.minhashes([pair[k].encode() for pair in pairs])[0] for k in (0, 1))
+    assert (left == right).any(1).mean() > 0.993
+
+
 def test_repeated_paragraphs(docs, empty):
     rows = paragraphs.repeated_paragraphs(docs).collect()
     found = defaultdict(set)
