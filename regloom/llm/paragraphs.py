@@ -3,8 +3,8 @@
 A paragraph is a line of text with at least SHORTEST words. Each gives BANDS MinHash
 values of its five-word shingles, and each value alone is a band: two paragraphs that
 share 40 % of their shingles meet in one of them with probability 0.998, so a passage
-is found even where other text surrounds it. Colliding paragraphs are compared on
-their whole shingle sets. They are linked if their Jaccard similarity is high or if
+is found even where other text surrounds it. All paragraphs that share a value are
+compared on their whole shingle sets, however frequent the value is. They are linked if their Jaccard similarity is high or if
 they share as many shingles as a long passage has, and linked paragraphs form groups.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regloom.llm.learn import batches
-from regloom.llm.links import components
+from regloom.llm.links import components, in_large, large_links, shared_buckets, small_pairs
 from regloom.llm.shingles import WORDS, mix, shingles
 from regloom.llm.stage import Stage
 
@@ -67,32 +67,40 @@ def _content(text: str) -> Column:
     return F.xxhash64(F.col(text), F.crc32(F.encode(F.col(text), "UTF-8")))
 
 
-def _similar(pairs: DataFrame, lines: DataFrame, stage: Stage) -> DataFrame:
+def _shingle_sets(wanted: DataFrame, lines: DataFrame) -> DataFrame:
+    """Distinct shingles of the wanted paragraphs, 32 bits each."""
     def sets(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             texts = [t.encode() for t in part["text"]]
             rows = []
             for a, b in batches(texts):
                 found, counts = shingles(texts[a:b])
-                rows += [np.unique(x).tobytes() for x in np.split(found, np.cumsum(counts)[:-1])]
+                rows += [np.unique(x.astype(np.uint32)).tobytes() for x in np.split(found, np.cumsum(counts)[:-1])]
             yield pd.DataFrame({"id": part["id"], "shingles": rows})
 
+    texts = lines.where(F.length("text") >= 2 * SHORTEST - 1).select(_content("text").alias("id"), "text")
+    found = texts.join(wanted, "id").groupBy("id").agg(F.min("text").alias("text"))
+    return found.mapInPandas(sets, "id long, shingles binary")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def linked(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for left, right in parts:
-            yield pd.Series([_linked(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64))
-                             for x, y in zip(left, right, strict=True)], dtype="bool")
+            found = [(_read(x), _read(y)) for x, y in zip(left, right, strict=True)]
+            yield pd.Series([bool(_linked(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y)))
+                             for x, y in found], dtype="bool")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = lines.where(F.length("text") >= 2 * SHORTEST - 1).select(_content("text").alias("id"), "text")
-    found = texts.join(wanted, "id").groupBy("id").agg(F.min("text").alias("text"))
-    own = stage.keep("sets", found.mapInPandas(sets, "id long, shingles binary"))
-    a, b = (own.select(F.col("id").alias(c), F.col("shingles").alias(f"s{c}")) for c in "ab")
+    a, b = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"s{c}")) for c in "ab")
     return pairs.join(b, "b").join(a, "a").where(F.pandas_udf(linked, "boolean")("sa", "sb")).select("a", "b")
 
 
-def _linked(a: np.ndarray, b: np.ndarray) -> bool:
-    common = len(np.intersect1d(a, b, assume_unique=True))
-    return common >= min(PASSAGE - WORDS + 1, SIMILARITY * (len(a) + len(b) - common))
+def _read(shingles: bytes) -> np.ndarray:
+    return np.frombuffer(shingles, np.uint32)
+
+
+def _linked(common: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether sets of sizes a and b with so many shingles in common are linked."""
+    return common >= np.minimum(PASSAGE - WORDS + 1, SIMILARITY * (a + b - common))
 
 
 def repeated_paragraphs(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -106,10 +114,12 @@ def repeated_paragraphs(documents: DataFrame, doc_id: str = "doc_id", text: str
     stage = Stage(documents.sparkSession, "paragraphs")
     lines = paragraphs(documents, doc_id, text)
     known = stage.keep("hashed", _hashed(lines))
-    spread = known.dropDuplicates(["content"]).select(F.col("content").alias("id"), F.explode("bands").alias("key"))
-    leaders = spread.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = stage.keep("pairs", spread.join(leaders, "key").where("id <> a").select("a", F.col("id").alias("b")).distinct())
-    groups = components(stage.keep("similar", _similar(pairs, lines, stage)), stage)
+    shared = shared_buckets(known.select(F.col("content").alias("id"), "bands").dropDuplicates(["id"]), stage)
+    pairs = stage.keep("pairs", small_pairs(shared))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(in_large(shared)).distinct()
+    sets = stage.keep("sets", _shingle_sets(wanted, lines))
+    links = _similar(pairs, sets).union(large_links(shared, sets, _read, _linked))
+    groups = components(stage.keep("similar", links), stage)
     placed = known.select("doc_id", "paragraph", "words", F.col("content").alias("id")).distinct().join(
         groups, "id", "left").withColumn("group_id", F.coalesce("root", "id")).drop("root", "id")
     sizes = placed.groupBy("group_id").agg(F.count("*").alias("group_size"), F.min("doc_id").alias("keep_id")).where(

@@ -143,6 +143,16 @@ def test_repeated_paragraphs(docs, empty):
     assert paragraphs.repeated_paragraphs(empty).count() == 0
 
 
+def test_repeated_paragraphs_behind_a_frequent_phrase(spark):
+    phrase = prose(1, 30)
+    texts = [f"{prose(i + 1000, 40)} {phrase} {prose(i // 2 + 2000, 30)}" for i in range(160)]
+    texts += [f"{phrase} {prose(i + 3000, 70)}" for i in range(300)]
+    found = defaultdict(set)
+    for r in paragraphs.repeated_paragraphs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        found[r.group_id].add(r.doc_id)
+    assert sorted(map(sorted, found.values())) == [[i, i + 1] for i in range(0, 160, 2)]
+
+
 def test_packing_is_a_round_trip(docs, empty):
     from tokenizers import Tokenizer
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
