@@ -11,10 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regloom.llm import exact_dedup, mixing, near_dedup, packing, paragraphs, quality, sharding, toxicity, warc
+from regloom.llm import (exact_dedup, fill_in_middle, mixing, near_dedup, packing, paragraphs, phrases, quality, sharding,
+                         toxicity, url_rules, warc)
 from regloom.llm.stage import Stage
 
 SHARDS = 8
+URL_RULES = [url_rules.UrlRule("block", "net", "/"), url_rules.UrlRule("allow", "example.net", "/en/"),
+             url_rules.UrlRule("block", "example.com", "/de/"), url_rules.UrlRule("allow", "org", "/fr/")]
 
 
 def ranks_path() -> str:
@@ -91,3 +94,21 @@ def mix_languages(spark: SparkSession, folder: str) -> DataFrame:
     """How often to repeat each document so that small languages weigh more."""
     documents = table(spark, folder, "documents")
     return mixing.mix(documents, mixing.fit_domains(documents, documents))
+
+
+def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks or allows every page's url, by URL_RULES where one fits and by rules mined from them elsewhere."""
+    return url_rules.judge_urls(table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, folder, "documents").select("lang", "text"))
+
+
+def rearrange_for_infilling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged so that its middle comes last, and put back; both texts are given by their hashes."""
+    made = fill_in_middle.fill_in_middle(table(spark, folder, "documents").select("doc_id", "text"))
+    back = fill_in_middle.restored_text("output", "form")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(back, 256).alias("restored_sha256"))
