@@ -33,6 +33,7 @@ SHARDS = 3
 ENTRIES = 1 << 23       # of the table that says when phrases became frequent
 NEVER = np.uint8(255)
 PIECE_BYTES = 2_000_000  # of text that are worked on at once
+HELD = 1_000_000        # spelled phrases that a task adds up before it hands them on
 ENDS, SPACES = b".,;:!?\n\v\f\r", b" \t"
 _INSIDE = ~np.isin(np.arange(256), list(ENDS + SPACES))
 _END = np.isin(np.arange(256), list(ENDS))
@@ -148,6 +149,29 @@ def _spelled_batch(lang: list[str], phrase: pa.Array, words: list[int], n: list[
                                       ["lang", "phrase", "words", "n"])
 
 
+def added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of `spelled` with equal phrases merged, HELD rows at a time."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += batch.num_rows
+        if rows >= HELD:
+            merged = _merged(waiting)
+            rows = sum(b.num_rows for b in merged)
+            if rows >= HELD // 2:
+                yield from merged
+                merged, rows = [], 0
+            waiting = merged
+    if waiting:
+        yield from _merged(waiting)
+
+
+def _merged(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    keys = ["lang", "phrase", "words"]
+    table = pa.Table.from_batches(batches).group_by(keys).aggregate([("n", "sum")])
+    return table.select([*keys, "n_sum"]).rename_columns([*keys, "n"]).to_batches()
+
+
 def frequent_phrases(documents: DataFrame, stage: Stage, lang: str = "lang", text: str = "text", longest: int = LONGEST,
                      least: int = LEAST, shards: int = SHARDS) -> DataFrame:
     """All phrases of 1 to `longest` words that occur at least `least` times in a language: lang, phrase, words, n.
@@ -182,10 +206,9 @@ def frequent_phrases(documents: DataFrame, stage: Stage, lang: str = "lang", tex
     final[ends.distinct().toArrow()["entry"].to_numpy()] = 0
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, texts in batch.to_pandas().groupby("lang")["text"]:
-                for some in joined([t.encode() for t in texts]):
-                    yield from spelled(Words(some, name), final, name, longest)
+        yield from added_up(
+            found for batch in batches for name, texts in batch.to_pandas().groupby("lang")["text"]
+            for some in joined([t.encode() for t in texts]) for found in spelled(Words(some, name), final, name, longest))
 
     exact = dealt.select("lang", "text").mapInArrow(spell, "lang string, phrase string, words int, n long")
     return stage.keep("frequent", exact.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(

@@ -48,6 +48,7 @@ def expected(rows, longest, least, covered, top):
 @pytest.mark.parametrize("least, covered, top, shards", [(5, 100, 2000, 3), (12, 60, 9, 1), (3, 100, 2000, 4)])
 def test_collocations_equal_plain_counts(spark, monkeypatch, least, covered, top, shards):
     monkeypatch.setattr(phrases, "PIECE_BYTES", 400)  # several pieces, and texts that are cut
+    monkeypatch.setattr(phrases, "HELD", 50)
     rows = [(("de", "en", None)[i % 3], text, 1, "s") for i, text in enumerate(TEXTS)]
     table = spark.createDataFrame(rows, "lang string, text string, n int, phrase string").repartition(3)
     got = phrases.collocations(table, least=least, covered=covered, top=top, shards=shards).collect()
