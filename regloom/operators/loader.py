@@ -102,13 +102,14 @@ def load_batch(batch: DataFrame, store: Store, agencies: DataFrame, staging: str
     return LoadResult(staged, metrics, n, start)
 
 
-def missing_children(parents: DataFrame, children: DataFrame, component_id: int = 7) -> DataFrame:
+def missing_children(parents: DataFrame, children: DataFrame, component_id: int = 7,
+                     start: int | None = None) -> DataFrame:
     """Parents with no child row, each given its child: ids continue from the
-    largest child id, largest parent id first."""
+    largest child id, or from ``start``, largest parent id first."""
     orphans = parents.select("id").join(
         children.select(F.col("regulations_id").alias("id")).where(F.col("id").isNotNull()).distinct(),
         "id", "left_anti")
-    start = max_id(children)
+    start = max_id(children) if start is None else start
     # Ranks of parent ids (descending) via the same parallel id scheme: one
     # pseudo-run, pages of 100,000 ids.
     ranked = orphans.withColumns({

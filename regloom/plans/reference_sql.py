@@ -312,6 +312,21 @@ SELECT s.entity AS variant, f.entity_id, s.rows
 FROM spellings s JOIN folds f ON lower(strip_accents(s.entity)) = f.f
 WHERE s.entity NOT IN (SELECT entity_name FROM names)"""
 
+REPAIR_STORE = f"""
+WITH names AS (SELECT entity_name, lower(strip_accents(entity_name)) AS f FROM agencies),
+folds AS (SELECT f, min(entity_name) AS entity_name FROM names GROUP BY f HAVING count(*) = 1),
+named AS (
+    SELECT r.id, r.created_at, r.external_link, {_strip('r.title')} AS title,
+           CASE WHEN r.entity IN (SELECT entity_name FROM names) THEN r.entity ELSE coalesce(f.entity_name, r.entity) END AS entity
+    FROM regulations r LEFT JOIN folds f ON f.f = lower(strip_accents(r.entity))),
+grouped AS (SELECT *, min(id) OVER (PARTITION BY entity, title, created_at, coalesce(external_link, '')) AS kept_id FROM named),
+kids AS (
+    SELECT g.kept_id, count(DISTINCT coalesce(c.components_id, -1)) AS children
+    FROM regulations_component c JOIN grouped g ON g.id = c.regulations_id GROUP BY g.kept_id)
+SELECT g.id, g.entity, g.title, m.n - 1 AS merged, coalesce(k.children, 1) AS children
+FROM grouped g JOIN (SELECT kept_id, count(*) AS n FROM grouped GROUP BY kept_id) m ON m.kept_id = g.id
+LEFT JOIN kids k ON k.kept_id = g.id"""
+
 STORED_SUMMARY_AUDIT = f"""
 WITH c AS (SELECT id, summary, {_clean('summary')} AS cleaned FROM regulations WHERE summary IS NOT NULL),
 e AS (SELECT id, summary, cleaned, {_sentence('cleaned')} AS expected FROM c)
@@ -319,6 +334,7 @@ SELECT id, 'not_clean' AS problem, expected FROM e WHERE summary <> cleaned
 UNION ALL SELECT id, 'not_sentence_case', expected FROM e WHERE cleaned <> expected"""
 
 QUERIES = {
+    "repair_store": REPAIR_STORE,
     "stored_summary_audit": STORED_SUMMARY_AUDIT,
     "lenient_timestamp": LENIENT_TIMESTAMP,
     "coerce_date_values": COERCE_DATE_VALUES,

@@ -194,16 +194,19 @@ def store_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
                       "copies", "first_id", "last_id")
 
 
-def duplicate_removals(parents: DataFrame, children: DataFrame) -> DataFrame:
-    """(removed_id, kept_id, children_moved) for every stored copy of a key
-    beyond the one with the smallest id."""
+def duplicate_parents(parents: DataFrame) -> DataFrame:
+    """(removed_id, kept_id) for every stored copy of a key beyond the one with the smallest id."""
     keyed = inc.with_key(parents.select("id", "entity", "title", "created_at", "external_link"))
     kept = keyed.groupBy(*inc.KEY).agg(F.min("id").alias("kept_id"), F.count(F.lit(1)).alias("__n")).where(
         F.col("__n") > 1)
-    pairs = null_safe_join(keyed.select("id", *inc.KEY), kept, inc.KEY, "inner").where(
+    return null_safe_join(keyed.select("id", *inc.KEY), kept, inc.KEY, "inner").where(
         F.col("id") != F.col("kept_id")).select(F.col("id").alias("removed_id"), "kept_id")
+
+
+def duplicate_removals(parents: DataFrame, children: DataFrame) -> DataFrame:
+    """Every removed copy with the parent kept for it and the children that move there."""
     moved = children.groupBy("regulations_id").agg(F.count(F.lit(1)).alias("children_moved"))
-    out = pairs.join(moved.withColumnRenamed("regulations_id", "removed_id"), "removed_id", "left")
+    out = duplicate_parents(parents).join(moved.withColumnRenamed("regulations_id", "removed_id"), "removed_id", "left")
     return out.withColumn("children_moved", F.coalesce("children_moved", F.lit(0)).cast("bigint"))
 
 
@@ -284,14 +287,13 @@ def fold_udf(values: pd.Series) -> pd.Series:
     return values.map(_fold)
 
 
-def entity_name_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored entity spellings that match one agency only when case and
-    accents are ignored. Only distinct spellings reach the Python fold."""
-    t = Tables(spark, folder)
-    spellings = t.regulations.where(F.col("entity").isNotNull()).groupBy("entity").agg(
-        F.count(F.lit(1)).alias("rows"))
+def name_variants(regulations: DataFrame, agencies: DataFrame) -> DataFrame:
+    """Stored entity spellings that equal no agency's name, but exactly one when
+    case and accents are ignored: variant, entity_id and the rows with it. Only
+    distinct spellings reach the Python fold."""
+    spellings = regulations.where(F.col("entity").isNotNull()).groupBy("entity").agg(F.count(F.lit(1)).alias("rows"))
     spellings = spellings.withColumn("__fold", fold_udf(F.col("entity")))
-    names = t.agencies.select("entity_id", "entity_name").withColumn("__fold", fold_udf(F.col("entity_name")))
+    names = agencies.select("entity_id", "entity_name").withColumn("__fold", fold_udf(F.col("entity_name")))
     unique_folds = names.groupBy("__fold").agg(F.count(F.lit(1)).alias("__n"), F.min("entity_id").alias("entity_id"))
     unique_folds = unique_folds.where(F.col("__n") == 1).select("__fold", "entity_id")
     exact = names.select(F.col("entity_name").alias("entity"))
@@ -299,6 +301,12 @@ def entity_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(F.col("entity").alias("variant"), "entity_id", "rows")
 
 
+def entity_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored entity spellings that match one agency only when case and accents are ignored."""
+    t = Tables(spark, folder)
+    return name_variants(t.regulations, t.agencies)
+
+
 def create_store_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create the parent and child tables where absent; report each with
     whether it was created and its rows afterwards."""
