@@ -19,7 +19,7 @@ import re
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,9 @@ BAD_PATTERN, UNKNOWN_TYPE, NO_TYPE, UNKNOWN_FIELD = "bad_pattern", "unknown_type
 # Rule sets are configuration; more rules than this is a mistake upstream.
 MAX_RULES = 100_000
 
+RULE_COSTS = ("rule_set_id bigint, field_name string, rule_type string, required boolean, pattern string, "
+              "input_rows bigint, valid_rows bigint, invalid bigint, only_reason bigint")
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -96,15 +99,32 @@ class RuleBook:
                     for r in rows])
 
     @classmethod
-    def from_file(cls, path: str, rule_set_id: int = 1) -> "RuleBook":
-        """One rule set from a YAML file on this machine: field names with type, required and regex."""
+    def from_text(cls, text: str, rule_set_id: int = 1) -> "RuleBook":
+        """One rule set from YAML: field names with type, required and regex. An empty text has no rules."""
         import yaml
 
-        with open(path, encoding="utf-8") as file:
-            fields = yaml.safe_load(file) or {}
+        fields = {str(name): rule or {} for name, rule in (yaml.safe_load(text) or {}).items()}
         return cls([Rule(i, rule_set_id, name, rule.get("type"), bool(rule.get("required", False)), rule.get("regex"))
                     for i, (name, rule) in enumerate(fields.items(), 1)])
 
+    @classmethod
+    def from_file(cls, path: str, rule_set_id: int = 1) -> "RuleBook":
+        """One rule set from a YAML file on this machine."""
+        with open(path, encoding="utf-8") as file:
+            return cls.from_text(file.read(), rule_set_id)
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str, max_files: int = MAX_RULES) -> "RuleBook":
+        """The rule files of a folder on any file system Spark reads, laid out as ``write_rule_files`` does."""
+        found = spark.read.text(folder, wholetext=True)
+        if "rule_set_id" not in found.columns:  # a folder without any file
+            return cls([])
+        files = found.limit(max_files + 1).collect()
+        if len(files) > max_files:
+            raise ValueError(f"more than {max_files} rule files; rule sets must stay configuration-sized")
+        return cls([rule for file in sorted(files, key=lambda f: f.rule_set_id)
+                    for rule in cls.from_text(file.value, file.rule_set_id).rules])
+
     def ruled_fields(self) -> list[str]:
         seen: list[str] = []
         for s in self.usable_sets:
@@ -301,6 +321,64 @@ def validate(records: DataFrame, book: RuleBook, set_col: str = "rule_set_id") -
     return where_flag(flagged, "__keep").drop(*helper)
 
 
+@F.pandas_udf(T.StringType())
+def _rule_text_udf(rules: pd.Series) -> pd.Series:
+    import yaml
+
+    def text(rules: list[dict]) -> str:
+        known = [{"type": r["rule_type"], "required": bool(r["required"]), "regex": r["pattern"]} for r in rules]
+        return yaml.safe_dump({r["field_name"]: {k: v for k, v in rule.items() if v is not None}
+                               for r, rule in zip(rules, known)}, sort_keys=False)
+
+    return rules.map(text)
+
+
+def write_rule_files(field_rules: DataFrame, folder: str) -> None:
+    """One YAML file per rule set, in ``folder/rule_set_id=N``. Of a field's
+    rules the one with the largest id counts; a missing type or pattern is left out."""
+    rule = F.struct("rule_id", "field_name", "rule_type", "required", "pattern")
+    latest = field_rules.groupBy("rule_set_id", "field_name").agg(F.max_by(rule, "rule_id").alias("rule"))
+    sets = latest.groupBy("rule_set_id").agg(F.sort_array(F.collect_list("rule")).alias("rules"))
+    sets.select("rule_set_id", _rule_text_udf("rules").alias("value")).write.partitionBy("rule_set_id").text(folder)
+
+
+def rule_costs(records: DataFrame, book: RuleBook) -> DataFrame:
+    """What each rule of each usable set costs if all ``records`` are validated with the set.
+
+    One row per set and ruled field, none without records: the rule, input_rows
+    and valid_rows of the set, invalid (non-NULL values that type or pattern
+    turn NULL) and only_reason (records dropped for this field alone). Each
+    distinct rule is evaluated once for all sets, in one pass over the records.
+    """
+    df = with_ruled_fields(records, book)
+    schema = {f.name: f.dataType for f in df.schema.fields}
+    out_types = output_types(schema, book.ruled_fields())
+    rules = [(s, _rule_of(book, s, f)) for s in book.usable_sets for f in dict.fromkeys(r.field_name for r in book.sets[s])]
+    if not rules:
+        return records.sparkSession.createDataFrame([], RULE_COSTS)
+    names = {sig: f"__null_{i}" for i, sig in enumerate(dict.fromkeys(_signature(r) for _, r in rules))}
+    first = {_signature(r): r for _, r in reversed(rules)}
+    nulls = df.select(*dict.fromkeys(book.ruled_fields()),
+                      *[_coerce_rule(first[sig], schema, out_types).isNull().alias(name) for sig, name in names.items()])
+    missing = {s: sum((F.col(names[_signature(r)]).cast("int") for of, r in rules if of == s and r.required), F.lit(0))
+               for s in book.usable_sets}
+    counted = nulls.withColumns({f"__missing_{i}": missing[s] for i, s in enumerate(book.usable_sets)})
+    place = {s: f"__missing_{i}" for i, s in enumerate(book.usable_sets)}
+    sums = counted.agg(
+        F.count(F.lit(1)).alias("input_rows"),
+        *[F.count_if(F.col(place[s]) == 0).alias(f"__valid{place[s]}") for s in book.usable_sets],
+        *[F.count_if(F.col(sig[0]).isNotNull() & F.col(name)).alias(f"__invalid{name}") for sig, name in names.items()],
+        *[F.count_if(F.col(names[_signature(r)]) & (F.col(place[s]) == 1)).alias(f"__only_{i}")
+          for i, (s, r) in enumerate(rules) if r.required])
+    rows = F.array(*[F.struct(
+        F.lit(s).cast("bigint").alias("rule_set_id"), F.lit(r.field_name).alias("field_name"),
+        F.lit(r.rule_type).cast("string").alias("rule_type"), F.lit(r.required).alias("required"),
+        F.lit(r.pattern).cast("string").alias("pattern"), F.col("input_rows"), F.col(f"__valid{place[s]}").alias("valid_rows"),
+        F.col(f"__invalid{names[_signature(r)]}").alias("invalid"),
+        (F.col(f"__only_{i}") if r.required else F.lit(0).cast("bigint")).alias("only_reason")) for i, (s, r) in enumerate(rules)])
+    return sums.where("input_rows > 0").select(F.inline(rows))
+
+
 def rejected_runs(runs: DataFrame, book: RuleBook) -> DataFrame:
     """Runs whose rule set has a fatal defect, reported before loading."""
     if not book.fatal_sets:

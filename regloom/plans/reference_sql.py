@@ -327,6 +327,14 @@ SELECT g.id, g.entity, g.title, m.n - 1 AS merged, coalesce(k.children, 1) AS ch
 FROM grouped g JOIN (SELECT kept_id, count(*) AS n FROM grouped GROUP BY kept_id) m ON m.kept_id = g.id
 LEFT JOIN kids k ON k.kept_id = g.id"""
 
+RESTORE_FROM_EXPORTS = """
+SELECT r.id, date_trunc('second', r.created_at) AS created_at, date_trunc('second', r.update_at) AS update_at, r.is_active,
+       nullif(r.title, '') AS title, nullif(r.gtype, '') AS gtype, nullif(r.entity, '') AS entity,
+       nullif(r.external_link, '[Sin enlace]') AS external_link, r.rtype_id, nullif(r.summary, '[Sin resumen]') AS summary,
+       r.classification_id, coalesce(c.n, 0) AS children
+FROM regulations r LEFT JOIN (SELECT regulations_id, count(*) AS n FROM regulations_component GROUP BY ALL) c
+ON c.regulations_id = r.id"""
+
 STORED_SUMMARY_AUDIT = f"""
 WITH c AS (SELECT id, summary, {_clean('summary')} AS cleaned FROM regulations WHERE summary IS NOT NULL),
 e AS (SELECT id, summary, cleaned, {_sentence('cleaned')} AS expected FROM c)
@@ -334,6 +342,7 @@ SELECT id, 'not_clean' AS problem, expected FROM e WHERE summary <> cleaned
 UNION ALL SELECT id, 'not_sentence_case', expected FROM e WHERE cleaned <> expected"""
 
 QUERIES = {
+    "restore_from_exports": RESTORE_FROM_EXPORTS,
     "repair_store": REPAIR_STORE,
     "stored_summary_audit": STORED_SUMMARY_AUDIT,
     "lenient_timestamp": LENIENT_TIMESTAMP,

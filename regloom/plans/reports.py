@@ -97,37 +97,47 @@ EXPORT_COLUMNS = ["id", "title", "entity", "gtype", "created_at", "update_at", "
                   "rtype_id", "summary", "classification_id", "component_count", "component_ids"]
 
 
-def regulations_export(parents: DataFrame, children: DataFrame, limit: int | None = None) -> DataFrame:
-    """Every parent with its children rolled up, formatted for export and
-    ordered newest first (NULL dates first, then id)."""
-    rolled = component_rollup(parents, children)
-    out = rolled.select(
+def newest_first(rows: DataFrame) -> DataFrame:
+    """Rows of ``export_rows`` by their exact creation time, missing ones first, then by id."""
+    return rows.orderBy(F.desc_nulls_first("__created"), F.asc("id"))
+
+
+def export_rows(parents: DataFrame, children: DataFrame, limit: int | None = None) -> DataFrame:
+    """Every parent with its children rolled up, formatted for export, or the
+    ``limit`` newest. ``__created`` keeps the exact time to sort by."""
+    out = component_rollup(parents, children).select(
         "id", "title", "entity", "gtype",
         dates.format_seconds(F.col("created_at")).alias("created_at"),
         dates.format_seconds(F.col("update_at")).alias("update_at"),
         "is_active", F.coalesce("external_link", F.lit(NO_LINK)).alias("external_link"), "rtype_id",
         F.coalesce("summary", F.lit(NO_SUMMARY)).alias("summary"), "classification_id", "component_count",
         F.array_join(F.col("component_ids").cast("array<string>"), ", ").alias("component_ids"),
-        F.col("created_at").alias("__created"),
-    ).orderBy(F.desc_nulls_first("__created"), F.asc("id"))
-    if limit:
-        out = out.limit(limit)
-    return out.drop("__created")
+        F.col("created_at").alias("__created"))
+    return newest_first(out).limit(limit) if limit else out
+
+
+def regulations_export(parents: DataFrame, children: DataFrame, limit: int | None = None) -> DataFrame:
+    """The export's rows newest first (NULL dates first, then id)."""
+    return newest_first(export_rows(parents, children, limit)).select(*EXPORT_COLUMNS)
+
+
+def write_regulations_csv(parents: DataFrame, children: DataFrame, output: str, work: str, limit: int | None = None,
+                          single_file: bool = True) -> DataFrame:
+    """Writes the parent export to ``output`` and its profile under ``work``; returns the rows written."""
+    rows = stage(export_rows(parents, children, limit), f"{work}/rows")
+    csv_sink.write_csv(newest_first(rows).select(*EXPORT_COLUMNS), output, single_file)
+    profile(rows.select("entity", F.col("__created").alias("created_at"))).write.parquet(f"{work}/profile")
+    return rows.select(*EXPORT_COLUMNS)
 
 
 def export_regulations_csv(spark: SparkSession, folder: str, output: str | None = None,
                            limit: int | None = None) -> DataFrame:
     """Export every parent with its children, or the ``limit`` newest, to one
-    CSV with header under ``output``; the rows written are returned, and the
-    export profile is written beside the staged rows."""
+    CSV with header under ``output``; the rows written are returned, and their
+    profile is written beside the staged rows."""
     t = Tables(spark, folder)
     work = fresh_work_dir(spark, "export-regulations")
-    rows = stage(regulations_export(t.regulations, t.regulations_component, limit), f"{work}/rows")
-    # The formatted date text sorts like the timestamp it shows.
-    ordered = rows.orderBy(F.desc_nulls_first("created_at"), F.asc("id"))
-    csv_sink.write_csv(ordered.select(*EXPORT_COLUMNS), output or f"{work}/regulations_csv")
-    profile(t.regulations).write.parquet(f"{work}/profile")
-    return rows.select(*EXPORT_COLUMNS)
+    return write_regulations_csv(t.regulations, t.regulations_component, output or f"{work}/regulations_csv", work, limit)
 
 
 def components_export(parents: DataFrame, children: DataFrame, limit: int | None = None) -> DataFrame:
@@ -140,16 +150,22 @@ def components_export(parents: DataFrame, children: DataFrame, limit: int | None
     return joined.limit(limit) if limit else joined
 
 
+def write_components_csv(parents: DataFrame, children: DataFrame, output: str, work: str, limit: int | None = None,
+                         single_file: bool = True) -> DataFrame:
+    """Writes the child export to ``output``; returns the rows written."""
+    # Joined once: the sink and the caller both read the staged rows.
+    rows = stage(components_export(parents, children, limit), f"{work}/rows")
+    csv_sink.write_csv(rows.orderBy(F.desc("component_id")), output, single_file)
+    return rows
+
+
 def export_components_csv(spark: SparkSession, folder: str, output: str | None = None,
                           limit: int | None = None) -> DataFrame:
     """Export every child joined to its parent, or the ``limit`` newest, to one
     CSV with header under ``output``; the rows written are returned."""
     t = Tables(spark, folder)
     work = fresh_work_dir(spark, "export-components")
-    # Joined once: the sink and the caller both read the staged rows.
-    rows = stage(components_export(t.regulations, t.regulations_component, limit), f"{work}/rows")
-    csv_sink.write_csv(rows.orderBy(F.desc("component_id")), output or f"{work}/components_csv")
-    return rows
+    return write_components_csv(t.regulations, t.regulations_component, output or f"{work}/components_csv", work, limit)
 
 
 def profile(parents: DataFrame) -> DataFrame:

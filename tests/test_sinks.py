@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from regloom import schemas
-from regloom.plans import reports
+from regloom.plans import reports, restore
 from regloom.sources import csv as csv_sink
 from regloom.sources.store import Store
+from regloom.tables import Tables
 
 
 def test_csv_round_trip(spark, scratch):
@@ -55,6 +56,47 @@ def test_export_order_and_limit(spark):
     assert [r.component_id for r in reports.components_export(parents, children).collect()] == [3, 2, 1]
 
 
+ODD_TEXTS = [None, "", " a ", "a,b", '"', 'say "so"', "x\ny", "x\r\ny", "\r", "\\", 'a\\"b', "\\,", "#c", "é 𝄞", "NULL", "\t", "'"]
+
+
+def test_stores_return_from_their_exports(spark, scratch):
+    """Odd texts in every text column, two dates in one second, and children with and without a parent."""
+    at = dt.datetime(2022, 7, 29, 1, 2, 3)
+    rows = [(i, at + dt.timedelta(microseconds=i), None, i % 2 == 0, x, x, x, x, 14, x, None) for i, x in enumerate(ODD_TEXTS)]
+    parents = spark.createDataFrame(rows, schemas.REGULATIONS)
+    children = spark.createDataFrame([(1, 3, 7), (2, 3, None), (3, 99, 7), (4, None, 7)], schemas.REGULATIONS_COMPONENT)
+    for single in (True, False):
+        path = f"{scratch}/{single}"
+        written = reports.write_regulations_csv(parents, children, f"{path}-p", f"{path}-a", single_file=single)
+        reports.write_components_csv(parents, children, f"{path}-c", f"{path}-b", single_file=single)
+        store = restore.restore(spark, f"{path}-p", f"{path}-c", Store(spark, f"{path}-store"))
+        got = sorted(store.parents().collect())
+        assert [r.summary for r in got] == [r.external_link for r in got] == ODD_TEXTS
+        assert [r.title for r in got] == [r.entity for r in got] == [r.gtype for r in got] == [x or None for x in ODD_TEXTS]
+        assert {r.created_at for r in got} == {at} and [r.is_active for r in got] == [i % 2 == 0 for i in range(len(got))]
+        assert sorted(map(tuple, store.children().collect())) == [(1, 3, 7), (2, 3, None)]
+        again = reports.write_regulations_csv(store.parents(), store.children(), f"{path}-2", f"{path}-d")
+        plain = {r.id: r.asDict() for r in written.collect()}
+        assert {r.id: r.asDict() for r in again.collect()} == {
+            i: {k: None if v == "" and k in ("title", "entity", "gtype") else v for k, v in r.items()} for i, r in plain.items()}
+    [file] = glob.glob(f"{scratch}/True-p/*")
+    with open(file, encoding="utf-8", newline="") as text:
+        assert [int(r["id"]) for r in csv.DictReader(text)] == list(range(len(rows)))[::-1]  # the later microsecond first
+
+
+def test_capitalised_booleans_are_read(spark, scratch):
+    with open(f"{scratch}/old.csv", "w", encoding="utf-8") as file:
+        file.write(",".join(reports.EXPORT_COLUMNS) + "\n1,t,e,link,2022-07-29 00:00:00,,True,u,14,s,13,0,\n2,t,e,,,,False,,,,,0,\n")
+    rows = restore.restored_parents(csv_sink.read_csv(spark, f"{scratch}/old.csv", reports.EXPORT_COLUMNS)).collect()
+    assert [r.is_active for r in rows] == [True, False] and rows[1].summary == "" and rows[1].gtype is None
+
+
+def test_export_profile_covers_the_rows_written(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    rows = reports.write_regulations_csv(t.regulations, t.regulations_component, f"{scratch}/p", f"{scratch}/w", limit=2)
+    assert rows.count() == 2 and spark.read.parquet(f"{scratch}/w/profile").first().rows == 2
+
+
 def test_store_enforces_text_lengths(spark, scratch):
     store = Store(spark, f"{scratch}/store")
     created = store.create_missing()
