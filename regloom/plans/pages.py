@@ -29,12 +29,6 @@ def page_records(t: Tables, raw: DataFrame | None = None) -> DataFrame:
     return rec.records_from_raw(raw, t.agencies, t.crawl_runs, ["page_id"])
 
 
-def validated_pages(t: Tables, book: val.RuleBook | None = None, records: DataFrame | None = None) -> DataFrame:
-    book = book or rule_book(t)
-    out = val.validate(records if records is not None else page_records(t), book)
-    return out.withColumns({"source": F.lit("html"), "source_id": F.col("page_id")})
-
-
 def pages_to_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw row strings of every listing row on every fetched page."""
     return raw_page_rows(Tables(spark, folder))
@@ -80,14 +74,18 @@ def page_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def all_records(t: Tables) -> DataFrame:
+    """Records from pages and from the feed in one batch, duplicates kept, with their run's time and rule set."""
+    pages = page_records(t).withColumns({"source": F.lit("html"), "source_id": F.col("page_id")}).drop("page_id")
+    rows = feed_records(t).withColumns({"source": F.lit("rows"), "source_id": F.col("row_id")}).drop("row_id")
+    return pages.unionByName(rows)
+
+
 def combine_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Records from pages and from the feed in one batch, duplicates kept."""
-    t = Tables(spark, folder)
-    cols = ["source", "source_id", "run_id", "entity_id", "page_num", "row_num", "created_at", "update_at",
-            "is_active", "title", "gtype", "entity", "external_link", "rtype_id", "summary", "classification_id"]
-    pages = page_records(t).withColumns({"source": F.lit("html"), "source_id": F.col("page_id")})
-    rows = feed_records(t).withColumns({"source": F.lit("rows"), "source_id": F.col("row_id")})
-    return pages.select(*cols).unionByName(rows.select(*cols))
+    return all_records(Tables(spark, folder)).select(
+        "source", "source_id", "run_id", "entity_id", "page_num", "row_num", "created_at", "update_at", "is_active", "title",
+        "gtype", "entity", "external_link", "rtype_id", "summary", "classification_id")
 
 
 def extract_validate_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,11 +95,12 @@ def extract_validate_load(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     book = rule_book(t)
     work = fresh_work_dir(spark, "extract-validate-load")
-    records = stage(page_records(t), f"{work}/records")
-    flagged = val.apply_rules(records, book)
+    # Validated once: the counts and the load both read the flagged records.
+    flagged = stage(val.apply_rules(page_records(t), book), f"{work}/flagged")
     checks = [F.count(F.lit(1)).alias("input_rows"), F.count_if(F.col("__keep")).alias("valid_rows")]
     flagged.groupBy("run_id").agg(*checks).write.parquet(f"{work}/validation_metrics")
-    batch = validated_pages(t, book, records)
+    batch = flagged.where("__keep").drop(*[c for c in flagged.columns if c.startswith("__")]).withColumns(
+        {"source": F.lit("html"), "source_id": F.col("page_id")})
     store = Store(spark, f"{work}/store", base=folder)
     result = load_batch(batch, store, t.agencies, f"{work}/staging")
     return result.inserted.select(
