@@ -133,7 +133,7 @@ def freshness_by_run(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("run_id", "entity_id", "mark", "newest", fresh.alias("fresh"))
 
 
-GATE_SCHEMA = "run_id long, entity_id long, status string, loaded boolean"
+GATE_SCHEMA = "run_id long, entity_id long, status string, loaded boolean, before string, newest string, after string"
 
 
 def _gate(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -142,35 +142,38 @@ def _gate(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values(["started_at", "run_id"], kind="mergesort")
     whole = {c: [None if pd.isna(x) else int(x) for x in pdf[c]] for c in ("mark0", "newest", "contrib")}
     mark = whole["mark0"][0] if len(pdf) else None
-    status, loaded = [], []
+    rows = []
     for forced, newest, contrib in zip(pdf["force_scrape"], whole["newest"], whole["contrib"]):
         fresh = newest is not None and (mark is None or newest > mark)
-        go = bool(forced) or fresh
-        status.append("forced_scrape" if forced else ("new_content_found" if fresh else "no_new_content"))
-        loaded.append(go)
+        go, before = bool(forced) or fresh, mark
         if go and contrib is not None:
             mark = contrib if mark is None or contrib > mark else mark
-    return pd.DataFrame({"run_id": pdf["run_id"].astype("int64"), "entity_id": pdf["entity_id"].astype("int64"),
-                         "status": status, "loaded": loaded})
+        status = "forced_scrape" if forced else ("new_content_found" if fresh else "no_new_content")
+        rows.append((status, go, *(None if x is None else str(x) for x in (before, newest, mark))))
+    out = pd.DataFrame(rows, columns=["status", "loaded", "before", "newest", "after"])
+    return out.assign(run_id=pdf["run_id"].astype("int64").to_numpy(), entity_id=pdf["entity_id"].astype("int64").to_numpy())[
+        ["run_id", "entity_id", "status", "loaded", "before", "newest", "after"]]
 
 
-def gate_decisions(t: Tables, cands: DataFrame, valid: DataFrame) -> DataFrame:
-    """Per run: gate status and whether it loads.
+def gate_decisions(crawl_runs: DataFrame, marks: DataFrame, cands: DataFrame, valid: DataFrame) -> DataFrame:
+    """Per run: gate status, whether it loads, its agency's mark before and after it, and its newest date.
 
     Whether a run loads depends on the mark left by the agency's earlier
-    loaded runs, so the gate is a scan in time order per agency. It runs on
-    one summary row per run (never on row-level data), grouped by agency.
+    loaded runs, so the gate is a scan in time order per agency, from the given
+    ``marks``. It runs on one summary row per run (never on row-level data),
+    grouped by agency.
     """
-    runs = t.crawl_runs.select("run_id", "entity_id", "started_at", "force_scrape", "num_pages")
+    runs = crawl_runs.select("run_id", "entity_id", "started_at", "force_scrape", "num_pages")
     newest = newest_checked(cands, runs).select("run_id", "newest")
     contrib = valid.where(F.col("page_num") < F.col("num_pages")).groupBy("run_id").agg(
         F.max("created_at").alias("contrib"))
     summary = runs.join(newest, "run_id", "left").join(contrib, "run_id", "left")
-    summary = join_dimension(summary, entity_marks(t).withColumnRenamed("mark", "mark0"), "entity_id", "left")
+    summary = join_dimension(summary, marks.withColumnRenamed("mark", "mark0"), "entity_id", "left")
     # pandas timestamps hold a few centuries only, so dates travel as whole microseconds, as text to stay exact.
     micros = {c: F.unix_micros(F.col(c).cast("timestamp")).cast("string") for c in ("mark0", "newest", "contrib")}
-    summary = summary.withColumns(micros)
-    return summary.groupBy("entity_id").applyInPandas(_gate, GATE_SCHEMA)
+    decided = summary.withColumns(micros).groupBy("entity_id").applyInPandas(_gate, GATE_SCHEMA)
+    return decided.withColumns({c: F.timestamp_micros(F.col(c).cast("long")).cast("timestamp_ntz")
+                                for c in ("before", "newest", "after")})
 
 
 @dataclass
@@ -186,7 +189,7 @@ def load_gated(spark: SparkSession, folder: str, work: str) -> GatedLoad:
     t = Tables(spark, folder)
     cands = stage(candidates(t), f"{work}/candidates")
     valid = stage(validated(t, rule_book(t), cands), f"{work}/validated")
-    decisions = stage(gate_decisions(t, cands, valid), f"{work}/decisions")
+    decisions = stage(gate_decisions(t.crawl_runs, entity_marks(t), cands, valid), f"{work}/decisions")
     loaded = decisions.where("loaded").select("run_id")
     batch = valid.where(F.col("page_num") < F.col("num_pages")).join(loaded, "run_id", "left_semi")
     store = Store(spark, f"{work}/store", base=folder)

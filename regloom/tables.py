@@ -17,11 +17,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The tables of one folder, read lazily with explicit schemas."""
+    """The tables of one folder, read lazily with explicit schemas. Tables given
+    by name take the place of the folder's."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, **given: DataFrame):
         self.spark = spark
         self.folder = folder
+        self.__dict__.update(given)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
