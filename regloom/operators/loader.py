@@ -39,8 +39,8 @@ class LoadResult:
 
 
 def max_id(df: DataFrame) -> int:
-    value = df.agg(F.max("id")).first()[0]
-    return int(value) if value is not None else 0
+    """The largest id, 0 at least: new ids are above it."""
+    return max(0, df.agg(F.max("id")).first()[0] or 0)
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
@@ -166,8 +166,11 @@ class LoadLedger:
         return rows.join(done.select("unit", "attempt").distinct(), ["unit", "attempt"], "left_semi")
 
     def loaded_runs(self) -> DataFrame | None:
-        """Runs of finished units, those without a valid record included."""
-        return self._of_done_units("runs")
+        """Per run of a finished unit, the parents it inserted, each with one
+        child: (unit, run_id, parents). Runs without a new record are included if
+        the load was told of them."""
+        runs = self._of_done_units("runs")
+        return None if runs is None else runs.select("unit", "run_id", "parents")
 
     def inserted(self) -> DataFrame | None:
         """Every parent inserted by finished units."""
@@ -215,7 +218,7 @@ class LoadLedger:
              runs: DataFrame | None = None, checked: bool = False) -> int | None:
         """Loads ``batch`` as ``unit`` and returns the parents inserted; None if the unit is done.
 
-        ``runs`` are recorded with the unit. ``checked`` says the caller has
+        Each run's count is recorded with the unit, also those of ``runs`` without a new record. ``checked`` says the caller has
         already finished any interrupted unit and knows this one to be new.
         """
         if not checked:
@@ -229,9 +232,11 @@ class LoadLedger:
         components = agencies.select("entity_id", F.col("component_id").cast("int").alias("components_id"))
         staged = stage(join_dimension(with_ids, components, "entity_id", "left"),
                        f"{self.root}/parents/unit={unit}/attempt={attempt}")
+        per_run = staged.groupBy("run_id").agg(F.count(F.lit(1)).alias("parents"))
         if runs is not None:
-            runs.select("run_id").distinct().write.parquet(f"{self.root}/runs/unit={unit}/attempt={attempt}")
-        rows = staged.count()
+            per_run = runs.select("run_id").distinct().join(per_run, "run_id", "left").na.fill(0, ["parents"])
+        counts = stage(per_run, f"{self.root}/runs/unit={unit}/attempt={attempt}")
+        rows = counts.agg(F.coalesce(F.sum("parents"), F.lit(0))).first()[0]
         self.spark.createDataFrame([(unit, attempt, start, child_start, rows)],
                                    "unit string, attempt string, start long, child_start long, rows long").write.mode(
             "append").parquet(f"{self.root}/planned")

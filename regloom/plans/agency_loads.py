@@ -53,7 +53,7 @@ class AgencyLoader:
         self.schema = batch.drop("entity_id").schema
         batch.write.partitionBy("entity_id").parquet(self.path)
         self.processed = dict(self.spark.read.schema(batch.schema).parquet(self.path).groupBy("entity_id").count().collect())
-        self.last_id, self.last_child = max(0, max_id(store.parents())), max(0, max_id(store.children()))
+        self.last_id, self.last_child = max_id(store.parents()), max_id(store.children())
         self._finish_interrupted()
 
     def _finish_interrupted(self) -> None:

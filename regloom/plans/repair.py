@@ -57,7 +57,7 @@ def repair(store: Store, agencies: DataFrame, staging: str, version: str = "repa
     children = store.children()
     kept = named.join(merged.select(F.col("removed_id").alias("id")), "id", "left_anti")
     moved = stage(moved_children(named, children, merged), f"{staging}/moved")
-    added = missing_children(kept, moved, COMPONENT_ID, start=max(0, max_id(children)))
+    added = missing_children(kept, moved, COMPONENT_ID, start=max_id(children))
     return merged, store.rewrite(kept, moved.unionByName(added), version)
 
 
