@@ -8,8 +8,8 @@ once. So phrases of several lengths are counted in one scan, and those with a ra
 none.
 
 A scan must know when the parts of a phrase became frequent. That is kept in a table of
-fixed size by a hash of the phrase. Where two phrases share an entry, the longer phrase is
-taken up too early and counted for nothing; none is missed. In the end the frequent phrases
+fixed size, in which each phrase has two entries by its hash. Where other phrases have set
+both, a longer phrase is taken up too early and counted for nothing; none is missed. In the end the frequent phrases
 are counted once more by their words themselves, so equal hashes can't blur a number.
 """
 
@@ -30,7 +30,7 @@ from regloom.llm.stage import Stage
 LONGEST = 5
 LEAST = 100
 SHARDS = 3
-ENTRIES = 1 << 23       # of the table that says when phrases became frequent
+ENTRIES = 1 << 23       # in each half of the table that says when phrases became frequent
 NEVER = np.uint8(255)
 PIECE_BYTES = 2_000_000  # of text that are worked on at once
 HELD = 1_000_000        # spelled phrases that a task adds up before it hands them on
@@ -100,8 +100,27 @@ def _powers(base: int, n: int) -> np.ndarray:
     return _known[base][:n]
 
 
-def _entry(phrase: np.ndarray) -> np.ndarray:
-    return (phrase & np.uint64(ENTRIES - 1)).astype(np.int64)
+def since_when(frequent_since: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    """The step in which each phrase's later entry was set, NEVER if one isn't."""
+    low, high = ((phrase >> np.uint64(bits) & np.uint64(ENTRIES - 1)).astype(np.int64) for bits in (0, 40))
+    return np.maximum(frequent_since[low], frequent_since[ENTRIES + high])
+
+
+def packed(table: np.ndarray) -> bytes:
+    """The table as tasks receive it: small while few phrases are frequent."""
+    return zlib.compress(table.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.uint8)
+
+
+def entries_of(phrases: DataFrame) -> np.ndarray:
+    """The distinct table entries of many phrases, at most as many as the table has."""
+    low = F.col("phrase").bitwiseAND(F.lit(ENTRIES - 1))
+    high = F.shiftrightunsigned("phrase", 40).bitwiseAND(F.lit(ENTRIES - 1)) + ENTRIES
+    found = phrases.select(F.explode(F.array(low.cast("int"), high.cast("int"))).alias("entry")).distinct()
+    return found.toArrow()["entry"].to_numpy()
 
 
 def counted(words: Words, frequent_since: np.ndarray, step: int, shards: int, longest: int) -> Iterator[pd.DataFrame]:
@@ -120,7 +139,7 @@ def counted(words: Words, frequent_since: np.ndarray, step: int, shards: int, lo
             found, first, times = np.unique(phrase[now], return_index=True, return_counts=True)
             yield pd.DataFrame({"phrase": found.view(np.int64), "words": np.int32(n), "since": taken_up[now[first]].astype(np.int32),
                                 "n": times})
-        before = np.where(whole, frequent_since[_entry(phrase)], NEVER)
+        before = np.where(whole, since_when(frequent_since, phrase), NEVER)
 
 
 def spelled(words: Words, frequent_since: np.ndarray, lang: str, longest: int) -> Iterator[pa.RecordBatch]:
@@ -128,7 +147,7 @@ def spelled(words: Words, frequent_since: np.ndarray, lang: str, longest: int) -
     data = np.frombuffer(words.text, np.uint8)
     yield _spelled_batch([lang], pa.array([None], pa.string()), [0], [len(words.start)])
     for n, phrase, whole in words.phrases(longest):
-        now = np.flatnonzero(whole & (frequent_since[_entry(phrase)] != NEVER))
+        now = np.flatnonzero(whole & (since_when(frequent_since, phrase) != NEVER))
         if len(now):
             _, first, times = np.unique(phrase[now], return_index=True, return_counts=True)
             at = now[first]
@@ -180,11 +199,12 @@ def frequent_phrases(documents: DataFrame, stage: Stage, lang: str = "lang", tex
     """
     body = documents.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     dealt = stage.keep("dealt", body.withColumn("shard", F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int")))
-    since = np.full(ENTRIES, NEVER)
+    since = np.full(2 * ENTRIES, NEVER)
     schema = "phrase long, words int, since int, n long"
     state, step, last = None, 0, -1
     while step < shards or step <= last + shards:
-        def scan(parts: Iterator[pd.DataFrame], step: int = step, since: np.ndarray = since.copy()) -> Iterator[pd.DataFrame]:
+        def scan(parts: Iterator[pd.DataFrame], step: int = step, packed: bytes = packed(since)) -> Iterator[pd.DataFrame]:
+            since = unpacked(packed)
             for part in parts:
                 for name, texts in part.groupby("lang")["text"]:
                     for some in joined([t.encode() for t in texts]):
@@ -194,23 +214,24 @@ def frequent_phrases(documents: DataFrame, stage: Stage, lang: str = "lang", tex
         if state is not None:  # what has seen every shard stays only if it is frequent
             found = state.where((F.col("since") + shards > step) | (F.col("n") >= least)).union(found)
         state = stage.keep(f"counts-{step}", found.groupBy("phrase", "words", "since").agg(F.sum("n").alias("n")))
-        reached = state.where((F.col("n") >= least) & (F.col("words") < longest)).select(
-            F.col("phrase").bitwiseAND(F.lit(ENTRIES - 1)).cast("int").alias("entry")).distinct().toArrow()
-        entries = reached["entry"].to_numpy()
+        entries = entries_of(state.where((F.col("n") >= least) & (F.col("words") < longest)))
         new = entries[since[entries] == NEVER]
         since[new] = step
         last = step if len(new) else last
         step += 1
-    ends = state.where(F.col("n") >= least).select(F.col("phrase").bitwiseAND(F.lit(ENTRIES - 1)).cast("int").alias("entry"))
-    final = np.full(ENTRIES, NEVER)
-    final[ends.distinct().toArrow()["entry"].to_numpy()] = 0
+    final = np.full(2 * ENTRIES, NEVER)
+    final[entries_of(state.where(F.col("n") >= least))] = 0
+    known = packed(final)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        final = unpacked(known)
         yield from added_up(
             found for batch in batches for name, texts in batch.to_pandas().groupby("lang")["text"]
             for some in joined([t.encode() for t in texts]) for found in spelled(Words(some, name), final, name, longest))
 
-    exact = dealt.select("lang", "text").mapInArrow(spell, "lang string, phrase string, words int, n long")
+    # A task hands on each phrase once, so few large tasks leave fewer rows than many small ones.
+    tasks = 2 * documents.sparkSession.sparkContext.defaultParallelism
+    exact = dealt.select("lang", "text").coalesce(tasks).mapInArrow(spell, "lang string, phrase string, words int, n long")
     return stage.keep("frequent", exact.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(
         (F.col("n") >= least) | F.col("phrase").isNull()))
 
