@@ -54,6 +54,8 @@ class AgencyLoader:
         batch.write.partitionBy("entity_id").parquet(self.path)
         self.processed = dict(self.spark.read.schema(batch.schema).parquet(self.path).groupBy("entity_id").count().collect())
         self.last_id, self.last_child = max_id(store.parents()), max_id(store.children())
+        names = [row.entity_name for row in self.agencies.values()]
+        self.existing = dict(store.parents().where(F.col("entity").isin(names)).groupBy("entity").count().collect())
         self._finish_interrupted()
 
     def _finish_interrupted(self) -> None:
@@ -68,7 +70,7 @@ class AgencyLoader:
         """Appends the agency's unseen records, one child each, and says what it did."""
         agency = self.agencies[entity_id]
         stored = self.store.parents(agency.entity_name)
-        existing, processed = stored.count(), self.processed.get(entity_id, 0)
+        existing, processed = self.existing.get(agency.entity_name, 0), self.processed.get(entity_id, 0)
         if not processed:
             return Receipt(entity_id, 0, existing, 0, 0, 0, None, None)
         batch = self.spark.read.schema(self.schema).parquet(f"{self.path}/entity_id={entity_id}")
@@ -78,6 +80,7 @@ class AgencyLoader:
         new = assign_ids(fresh.withColumn("title", F.col("__k_title")), start, row_order=("row_num", "source_id"))
         parents = self.store.append_agency(agency.entity_name, new)
         self.last_id += parents
+        self.existing[agency.entity_name] = existing + parents
         children = self._append_children(start, parents, agency.component_id)
         return Receipt(entity_id, processed, existing, processed - parents, parents, children,
                        start + 1 if parents else None, self.last_id if parents else None)
