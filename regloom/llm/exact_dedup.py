@@ -16,6 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def normal_text(text: str) -> Column:
+    """What two texts must have in common to be copies: all but the case of A to Z."""
+    return F.translate(F.coalesce(F.col(text), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def exact_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", largest: bool = False,
                  content_hash: Callable[[Column], Column] = F.md5) -> DataFrame:
     """One row per row of `documents`: doc_id, keep_id, group_size, kept, text_sha256.
@@ -24,8 +29,7 @@ def exact_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text
     NULL only where all ids of a group are. A NULL text counts as empty. Rows that
     repeat an id with the same text are counted, and kept or dropped, alike.
     """
-    normal = F.translate(F.coalesce(F.col(text), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    rows = documents.select(F.col(doc_id).alias("id"), normal.alias("text"))
+    rows = documents.select(F.col(doc_id).alias("id"), normal_text(text).alias("text"))
     best = F.max if largest else F.min
     groups = rows.groupBy(content_hash(F.col("text")).alias("hash"), "text").agg(
         best("id").alias("keep_id"), F.count("*").alias("group_size")).select(

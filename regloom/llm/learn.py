@@ -34,7 +34,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, doc_id: str, text:
         share = F.when(F.col("label") == row.label, F.lit(1.3 * rows / row["count"])).otherwise(share)
     drawn = known.where(draw < share).distinct()
     found = documents.where(F.length(text).between(1, longest)).select(
-        F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(drawn), "id").collect()
+        F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(drawn), "id").distinct().collect()
     pairs = {row.text.encode(): row.label for row in sorted(found, key=lambda r: (r.id, r.text))}
     return sorted(pairs.items(), key=lambda pair: zlib.crc32(pair[0]))
 

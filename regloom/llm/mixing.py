@@ -35,6 +35,8 @@ class DomainModel:
         self.weights = np.log(counts / counts.sum(0)).astype(np.float32)
 
     def shares(self, texts: list[bytes]) -> np.ndarray:
+        if not self.domains:
+            return np.zeros((len(texts), 0))
         chunks = np.array([-(-(len(t) + 3) // CHUNK) for t in texts])
         data = b"".join(t.ljust(n * CHUNK, b"\0") for t, n in zip(texts, chunks, strict=True))
         total = self.weights[_runs(data + b"\0\0")]
@@ -57,12 +59,11 @@ def fit_domains(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
                 domain: str = "lang", rows: int = 500, longest: int = 20_000) -> DomainModel:
     """Trains on about `rows` texts of each domain, of at most `longest` characters.
 
-    `labels` has ids and their domains. Raises ValueError where no text has one.
+    `labels` has ids and their domains. Where no text has one, the model has no domains, and
+    mixing with it keeps every document once.
     """
     sample = labelled_sample(documents, labels, doc_id, text, domain, rows, longest)
     sample = [(data, name) for data, name in sample if len(data) >= 3]
-    if not sample:
-        raise ValueError("no text has a domain")
     return DomainModel(sorted({name for _, name in sample}), sample)
 
 
@@ -91,6 +92,8 @@ def fit_rates(judged: DataFrame, domains: int, floor: float, exponent: float) ->
     Each step is one pass that sums the domains' expected tokens at the current rates. The
     gradient is scaled by the curvature that the same pass finds among rates above the floor.
     """
+    if not domains:
+        return F.lit(1.0)
     share = [F.col("shares")[k] for k in range(domains)]
     rate, target = F.lit(1.0), None
     for _ in range(STEPS):

@@ -29,7 +29,7 @@ SPLIT = r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|"
 ONE_SPACE = r"\s+"                # enough where no white space follows another
 ANY_SPACES = r"\s+(?!\S)|\s+"     # the last of several belongs to the next word
 SPECIAL = "<|endoftext|>"
-PIECES = "doc_id long, doc_tokens long, start long, length int, ids binary"
+PIECES = "doc_id string, doc_tokens long, start long, length int, ids binary"
 
 
 class Tokenizer:
@@ -85,8 +85,9 @@ def tokenized_pieces(documents: DataFrame, ranks_path: str, doc_id: str = "doc_i
                     rows, held = [], 0
             yield pd.DataFrame(rows, columns=["doc_id", "doc_tokens", "start", "length", "ids"])
 
-    return documents.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")
-                            ).mapInPandas(cut, PIECES)
+    # Ids travel as text: pandas would round them where some are NULL.
+    rows = documents.select(F.col(doc_id).cast("long").cast("string").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    return rows.mapInPandas(cut, PIECES).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def fillings(window: int) -> np.ndarray:

@@ -43,6 +43,13 @@ class ByteNetwork:
     constant: float = 0.0
     calibration: Logistic | None = None
 
+    @classmethod
+    def untrained(cls, rng: np.random.Generator | None = None) -> ByteNetwork:
+        rng = rng or np.random.default_rng(7)
+        return cls(rng.normal(0, 0.5, (256, EMBEDDING)).astype(np.float32),
+                   rng.normal(0, 0.2, (WIDTH, EMBEDDING, FILTERS)).astype(np.float32),
+                   np.zeros(FILTERS, np.float32), rng.normal(0, 0.1, FILTERS).astype(np.float32))
+
     @classmethod
     def fit(cls, rows: list[tuple[bytes, int]], threshold: float = THRESHOLD, steps: int = 1500, batch: int = 128,
             rate: float = 0.01) -> ByteNetwork:
@@ -54,9 +61,7 @@ class ByteNetwork:
         if len({y for _, y in learn}) < 2 or len({y for _, y in check}) < 2:
             raise ValueError("too few labelled texts of one class")
         rng = np.random.default_rng(7)
-        net = cls(rng.normal(0, 0.5, (256, EMBEDDING)).astype(np.float32),
-                  rng.normal(0, 0.2, (WIDTH, EMBEDDING, FILTERS)).astype(np.float32),
-                  np.zeros(FILTERS, np.float32), rng.normal(0, 0.1, FILTERS).astype(np.float32))
+        net = cls.untrained(rng)
         classes = [[t for t, y in learn if y == value] for value in (0, 1)]
         parts = [net.embedding, net.filters, net.bias, net.output, np.zeros(1, np.float32)]
         first, second = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
@@ -130,7 +135,13 @@ class ByteNetwork:
 
 def fit_quality(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality",
                 rows: int = 3000, longest: int = 20_000) -> ByteNetwork:
-    """Trains on about `rows` labelled texts of each class, of at most `longest` characters."""
+    """Trains on about `rows` labelled texts of each class, of at most `longest` characters.
+
+    Without any documents there is nothing to learn or to score, and the network stays untrained.
+    Documents without enough labels raise ValueError.
+    """
+    if documents.isEmpty():
+        return ByteNetwork.untrained()
     return ByteNetwork.fit(labelled_sample(documents, labels, doc_id, text, label, rows, longest))
 
 

@@ -21,7 +21,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def powers(n: int, base: int = 0x5851F42D4C957F2D) -> np.ndarray:
-    return np.cumprod(np.concatenate([[1], np.full(max(0, n - 1), base, np.uint64)]).astype(np.uint64))
+    factors = np.full(n, base, np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors, dtype=np.uint64)
 
 
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)

@@ -151,7 +151,13 @@ class ToxicityModel:
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
                  rows: int = 3000, longest: int = 20_000) -> ToxicityModel:
-    """Trains on about `rows` labelled texts of each class, of at most `longest` characters."""
+    """Trains on about `rows` labelled texts of each class, of at most `longest` characters.
+
+    Without any documents there is nothing to learn or to score, and the model stays untrained.
+    Documents without enough labels raise ValueError.
+    """
+    if documents.isEmpty():
+        return ToxicityModel(b"", b"")
     return ToxicityModel.fit(labelled_sample(documents, labels, doc_id, text, label, rows, longest))
 
 

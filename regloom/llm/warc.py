@@ -47,15 +47,15 @@ def digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def record_uri(page_id: int) -> str:
-    return f"<urn:page:{page_id}>"
+def record_uri(page_id: int | str | None) -> str:
+    return f"<urn:page:{'' if page_id is None else page_id}>"
 
 
 def _one_line(text: str) -> str:
     return "".join(c for c in text if c >= " ")
 
 
-def page_record(page_id: int, url: str, payload: bytes, payload_digest: str, refers_to: int | None) -> bytes:
+def page_record(page_id: int | str | None, url: str, payload: bytes, payload_digest: str, refers_to: int | str | None) -> bytes:
     """One gzip member. A revisit keeps the HTTP headers, with the payload's length, but no payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if refers_to is None else b"")
@@ -110,7 +110,8 @@ def _headers(data: bytes) -> dict[str, str]:
 
 
 def _page_of(uri: str | None) -> int | None:
-    return int(uri.strip("<>").rpartition(":")[2]) if uri else None
+    number = (uri or "").strip("<>").rpartition(":")[2]
+    return int(number) if number else None
 
 
 def write_archives(pages: DataFrame, stage: Stage, page_id: str = "page_id", url: str = "url",
@@ -118,7 +119,7 @@ def write_archives(pages: DataFrame, stage: Stage, page_id: str = "page_id", url
     """Writes each page as a record and returns the archives' paths, records and bytes.
 
     Of pages with equal payloads the one with the largest id is a response and the others
-    revisit it. A NULL payload is empty. Files of tasks that were run again are not listed.
+    revisit it. A NULL payload is empty; a page without an id is always a response. Files of tasks that were run again are not listed.
     """
     body = F.encode(F.coalesce(F.col(html), F.lit("")), "UTF-8")
     known = pages.select(F.col(page_id).cast("long").alias("page_id"), F.sha1(body).alias("sha1"))
@@ -139,8 +140,7 @@ def write_archives(pages: DataFrame, stage: Stage, page_id: str = "page_id", url
                     path, records, size = f"{root}/{uuid.uuid4().hex}.warc.gz", 0, 0
                     out = files.open_output_stream(path, compression=None)
                 sha1 = base64.b32encode(bytes.fromhex(row.sha1)).decode()
-                owner = None if pd.isna(row.owner) else int(row.owner)
-                member = page_record(row.page_id, row.url, bytes(row.payload), sha1, owner)
+                member = page_record(row.page_id, row.url, bytes(row.payload), sha1, row.owner)
                 out.write(member)
                 records, size = records + 1, size + len(member)
                 if size >= ARCHIVE_BYTES:
@@ -152,7 +152,9 @@ def write_archives(pages: DataFrame, stage: Stage, page_id: str = "page_id", url
             done.append((path, records, size))
         yield pd.DataFrame(done, columns=["path", "records", "bytes"])
 
-    joined = rows.join(owned, ["page_id", "sha1"], "left").select("page_id", "sha1", "url", "payload", "owner")
+    # Ids travel as text: pandas would round them where some are NULL.
+    joined = rows.join(owned, ["page_id", "sha1"], "left").select(
+        F.col("page_id").cast("string"), "sha1", "url", "payload", F.col("owner").cast("string"))
     return stage.keep("listed", joined.mapInPandas(write, ARCHIVES))
 
 
@@ -172,12 +174,13 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
                         rows.append(_page_row(record, payloads))
                         held += len(record.block) if payloads else 200
                         if held > 16_000_000:
-                            yield pd.DataFrame(rows, columns=columns)
+                            yield pd.DataFrame(rows, columns=columns, dtype=object)
                             rows, held = [], 0
-                yield pd.DataFrame(rows, columns=columns)
+                yield pd.DataFrame(rows, columns=columns, dtype=object)
 
     columns = [c.split()[0] for c in RECORDS.split(", ")]
-    return archives.select("path").repartition("path").mapInPandas(read, RECORDS)
+    # Paths are tiny rows, so only an explicit number of partitions keeps them apart.
+    return archives.select("path").repartition(max(1, archives.count())).mapInPandas(read, RECORDS)
 
 
 def _page_row(record: Record, payloads: bool) -> tuple:
