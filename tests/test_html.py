@@ -1,5 +1,9 @@
 """The listing parser on small hand-written pages, including broken markup."""
 
+import gc
+
+import pyarrow as pa
+
 from regloom.sources import html
 
 ROW = """<tr>
@@ -75,3 +79,39 @@ def test_pages_to_raw_rows_on_spark(spark):
         "page_id bigint, run_id bigint, entity_id bigint, page_num bigint, html string")
     rows = html.pages_to_raw_rows(pages).orderBy("page_id", "row_num").collect()
     assert [(r.page_id, r.row_num, r.href) for r in rows] == [(1, 1, "/files/1430.pdf"), (1, 2, "/files/1430.pdf")]
+
+
+def test_many_pages_are_handed_on_a_few_at_a_time():
+    class Pages:  # stands in for a table and keeps the function that its tasks would run
+        isStreaming = True
+
+        def where(self, condition):
+            return self
+
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, parse, schema):
+            return parse
+
+    n = 1000
+    batch = pa.RecordBatch.from_pydict({
+        "page_id": range(n), "run_id": [1] * n, "entity_id": [2] * n, "page_num": [0] * n,
+        "html": [f"<table><tbody>{ROW}{ROW}</tbody></table>"] * n})
+    sizes, ids = [], []
+    for part in html.pages_to_raw_rows(Pages())(iter([batch])):
+        sizes.append(part.num_rows)
+        ids += part.column("page_id").to_pylist()
+    assert max(sizes) <= 2 * html.PAGES_AT_ONCE and ids == [i for i in range(n) for _ in range(2)]
+
+
+def test_a_parsed_page_is_freed_without_the_garbage_collector():
+    gc.collect()
+    gc.disable()
+    try:
+        before = len(gc.get_objects())
+        for _ in range(50):
+            html.listing_rows(f"<table><tbody>{ROW * 20}</tbody></table>")
+        assert len(gc.get_objects()) - before < 500
+    finally:
+        gc.enable()
