@@ -86,3 +86,12 @@ def test_mined_rules_judge_what_no_written_rule_fits(spark):
     assert all((r.verdict == "block") == ("/win/" in urls[r.page_id]) for r in rows)
     assert {(r.rule, r.because) for r in rows} == {("farm.test/win/", None), (None, "/win"), (None, None)}
     assert all(urlsplit(urls[r.page_id]).netloc == r.host for r in rows)
+
+
+def test_rules_are_mined_from_all_tokens_of_a_url(spark):
+    # Twenty-five tokens that all URLs share come before the one that decides.
+    common = [f"/{chr(97 + i)}" for i in range(25)]
+    rows = [(common + ["?bad" if i % 2 else "?good"], "block" if i % 2 else "allow") for i in range(80)]
+    found = mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string")).collect()
+    assert {(*r.tokens, r.verdict, r.confidence, r.support) for r in found} == {
+        ("?bad", "block", 1.0, 0.5), ("?good", "allow", 1.0, 0.5)}
