@@ -1,6 +1,8 @@
 """The listing parser on small hand-written pages, including broken markup."""
 
 import gc
+import random
+from html.parser import HTMLParser
 
 import pyarrow as pa
 
@@ -105,6 +107,31 @@ def test_many_pages_are_handed_on_a_few_at_a_time():
     assert max(sizes) <= 2 * html.PAGES_AT_ONCE and ids == [i for i in range(n) for _ in range(2)]
 
 
+def test_plain_markup_is_read_without_the_general_parser(monkeypatch):
+    page = f"""<!DOCTYPE html>
+<head><title>A &amp; B</title><script>var t = "<tbody><tr></tr></tbody>";</script></head>
+<!-- list --><table class='a b' hidden><tbody>{ROW}<tr><td>1 &lt; 2<br/></td></tr></tbody></table>
+"""
+    left = []
+    feed = HTMLParser.feed
+    monkeypatch.setattr(HTMLParser, "feed", lambda self, data: (left.append(data), feed(self, data)))
+    assert len(html.listing_rows(page)) == 2 and left == ["\n"]
+
+
+def test_both_ways_of_reading_markup_give_the_same_tree():
+    pieces = ["<td class='a b'>", "<td class=a>", "</td>", "<a href='?x=1&copy=2'>", "<A HREF=\"/x\" b>", "</a >", "<br/>", "<a/b>",
+              "<script>", "</script>", "</SCRIPT>", "<title>", "</title>", "<textarea>", "<!-- a - b -->", "<!--->", "<!DOCTYPE html>",
+              "<", ">", "&amp;", "&nbsp", "\x00", "\x0b", " ", "text", "--", "<!", "<?", "</"]
+    pick = random.Random(7)
+    for _ in range(5000):
+        page = "".join(pick.choices(pieces, k=pick.randint(1, 9)))
+        whole = html._TreeBuilder()
+        whole.feed(page)
+        whole.close()
+        whole._flush()
+        assert html.parse_html(page) == whole.root, page
+
+
 def test_a_parsed_page_is_freed_without_the_garbage_collector():
     gc.collect()
     gc.disable()
