@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from regloom.llm import exact_dedup, mixing, near_dedup, packing, paragraphs, quality, sharding, toxicity, warc
 from regloom.llm.fingerprints import fingerprints, likeness, with_fingerprint
 from regloom.llm.jobs import ranks_path
-from regloom.llm.links import common_counts, components, spanning
+from regloom.llm.links import common_counts, components, leader_links, shared_buckets, spanning
 from regloom.llm.running import with_running
 from regloom.llm.stage import Stage
 
@@ -153,6 +153,23 @@ def test_repeated_paragraphs_behind_a_frequent_phrase(spark):
     assert sorted(map(sorted, found.values())) == [[i, i + 1] for i in range(0, 160, 2)]
 
 
+def test_passages_in_long_lines_and_across_short_ones(spark):
+    passage = prose(1, 50).split()
+    texts = [f"{prose(2, 900)} {' '.join(passage)} {prose(3, 900)}", prose(4, 12) + "\n" + "\n".join(passage) + "\n" + prose(5, 9),
+             f"{prose(6, 80)} {' '.join(passage[:30])} {prose(7, 80)}"]
+    rows = paragraphs.repeated_paragraphs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.group_size, r.keep_id, r.kept) for r in rows} == {0: (2, 0, True), 1: (2, 0, False)}
+    assert len(rows) == 2 and rows[0].group_id == rows[1].group_id
+
+
+def test_leaders_spare_the_pairs_of_a_large_bucket(spark):
+    items = spark.range(300).select("id", F.array(F.lit(7)).alias("bands"))
+    stage = Stage(spark, "test-leaders")
+    led, left = leader_links(shared_buckets(items, stage), lambda pairs: pairs.where("a % 2 = b % 2"), stage)
+    assert sorted(map(tuple, led.collect())) == sorted((i % 2, i) for i in range(2, 300))
+    assert left.count() == 0
+
+
 def test_packing_is_a_round_trip(docs, empty):
     from tokenizers import Tokenizer
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
