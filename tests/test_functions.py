@@ -26,6 +26,17 @@ def test_sentence_case(spark):
     assert got == ["Por la agencia", "¿qué", "", "A", "ßigma", "École maison"]
 
 
+def test_white_space_is_the_set_that_python_strips(spark):
+    marks = [chr(c) for c in range(1, 0x3100) if not 0xD800 <= c < 0xE000]
+    assert one_col(spark, [f"{m}a{m}" for m in marks], text.strip_ws) == [f"{m}a{m}".strip() for m in marks]
+    assert one_col(spark, [f"a{m}b" for m in marks], text.single_spaced) == [" ".join(f"a{m}b".split()) for m in marks]
+    assert one_col(spark, ["a b", " a  b ", "a \t\u2003b\u00a0", None], text.single_spaced) == ["a b", " a b ", "a b ", None]
+
+
+def test_sentence_case_lowers_each_letter_by_itself(spark):
+    assert one_col(spark, ["aİB", "ΟΔΟΣ", None], text.sentence_case) == ["Aib", "Οδοσ", None]
+
+
 def test_absolute_link(spark):
     df = spark.createDataFrame([("/a",), ("a.pdf",), ("HTTP://x",), ("http://y",), ("https://z",)], "h string")
     got = [r[0] for r in df.select(text.absolute_link(F.col("h"), F.lit("https://o.example"))).collect()]

@@ -118,6 +118,14 @@ def test_plain_markup_is_read_without_the_general_parser(monkeypatch):
     assert len(html.listing_rows(page)) == 2 and left == ["\n"]
 
 
+def test_a_row_is_walked_once_for_all_its_cells(monkeypatch):
+    walks = []
+    walk = html.Element.iter
+    monkeypatch.setattr(html.Element, "iter", lambda self: (walks.append(self.tag), walk(self))[1])
+    assert len(html.listing_rows(f"<table><tbody>{ROW * 3}</tbody></table>")) == 3
+    assert walks.count("tr") == 3
+
+
 def test_both_ways_of_reading_markup_give_the_same_tree():
     pieces = ["<td class='a b'>", "<td class=a>", "</td>", "<a href='?x=1&copy=2'>", "<A HREF=\"/x\" b>", "</a >", "<br/>", "<a/b>",
               "<script>", "</script>", "</SCRIPT>", "<title>", "</title>", "<textarea>", "<!-- a - b -->", "<!--->", "<!DOCTYPE html>",
